@@ -44,4 +44,7 @@ def reference_sql(stem: str) -> str:
     if not uses:
         return body
     ctes = ",\n".join(f"{name} AS ({_strip_comments(_read(SILVER_DEFINITIONS[name]))})" for name in uses)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{stripped[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -11,10 +11,12 @@ fake. The token travels inside the function closure, never in a column.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 RESPONSE_SCHEMA = "route string, key string, url string, status bigint, body string, attempts int, waited_seconds double"
@@ -26,6 +28,11 @@ class AuthorisationError(RuntimeError):
     """The API refused the token (401 or 403)."""
 
 
+def _ship_by_value() -> None:
+    """Executors run the fetch loop without needing this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def urllib_transport(url: str, headers: dict, timeout: float) -> tuple[int, dict, str]:
     """A plain HTTP GET returning (status, headers, body)."""
     import urllib.error
@@ -55,6 +62,7 @@ def fetch_responses(requests: DataFrame, token: str, transport: Transport = urll
     if not token:
         raise AuthorisationError("an API token is required")
     interval = partitions / rate_per_second if rate_per_second > 0 else 0.0
+    _ship_by_value()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         headers = {header_name: token}

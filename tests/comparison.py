@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
     if isinstance(value, float):
         if math.isnan(value):
             return None
