@@ -22,6 +22,9 @@ CASES = [
     (ladder.leaderboard_presence, "ladder_leaderboard_presence"),
     (collection.api_response_summary, "collection_api_response_summary"),
     (collection.history_lookup_pending, "collection_history_lookup_pending"),
+    (collection.tft_match_collection, "collection_tft_match_collection"),
+    (bronze.bronze_compaction, "bronze_compaction"),
+    (bronze.match_id_consistency, "bronze_match_id_consistency"),
 ]
 
 
