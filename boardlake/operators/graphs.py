@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boardlake.session import shared_dir
 
-MAX_ROUNDS = 10_000
-
 
 def player_game_edges(participants: DataFrame) -> DataFrame:
     """Distinct (gameId, puuid) pairs with both ends known."""
@@ -31,31 +29,41 @@ def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """Give each ``node`` of the links (``a``, ``b``) the smallest node it is connected to, as ``component``.
+
+    Each round hangs every node's larger neighbours below its smallest
+    one, then does the same among its smaller neighbours. Paths halve or
+    better, so the rounds grow with the logarithm of the longest chain.
+    It ends when a round changes nothing.
+    """
+    cut = lambda df: _cut(links.sparkSession, df)
+    nodes = links.filter("a is not null and b is not null")
+    edges = cut(nodes.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct())
+    state = None
+    while (now := edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to"))).first()) != state:
+        state = now
+        both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        least = both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("least"))
+        hung = both.filter(F.col("to") > F.col("node")).join(least, "node").select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+        lower = hung.groupBy("node").agg(F.min("to").alias("least"))
+        moved = hung.join(lower, "node").filter(F.col("to") > F.col("least")).select(F.col("to").alias("node"), F.col("least").alias("to"))
+        edges = cut(moved.unionByName(lower.withColumnRenamed("least", "to")).distinct())
+    alone = nodes.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(edges, "node", "left_anti")
+    return edges.withColumnRenamed("to", "component").unionByName(alone.withColumn("component", F.col("node")))
+
+
 def connected_components(spark: SparkSession, participants: DataFrame) -> DataFrame:
     """Label each player with the smallest player id of their component.
 
-    Min-label propagation: a game takes the smallest label among its
-    players, then a player takes the smallest label among its games. It
-    stops when no label decreases; the number of rounds is bounded by the
-    component diameter.
+    A player is linked to the smallest player of each game they share,
+    which connects the same players as all pairs of a game would.
     """
     edges = _cut(spark, player_game_edges(participants))
-    labels = _cut(spark, edges.select("puuid").distinct().withColumn("label", F.col("puuid")))
-    for _ in range(MAX_ROUNDS):
-        game_labels = edges.join(labels, "puuid", "inner").groupBy("gameId").agg(F.min("label").alias("label"))
-        offered = edges.join(game_labels, "gameId", "inner").select("puuid", "label")
-        updated = labels.unionByName(offered).groupBy("puuid").agg(F.min("label").alias("label"))
-        updated = _cut(spark, updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "puuid", "inner").filter(
-            F.col("label") < F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label", "inner").select(
-        "puuid", F.col("label").alias("component"), "component_size"
-    )
+    first = edges.groupBy("gameId").agg(F.min("puuid").alias("b"))
+    labels = component_labels(edges.join(first, "gameId").select(F.col("puuid").alias("a"), "b").distinct())
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("puuid"), "component", "component_size")
 
 
 def crawl_depth(spark: SparkSession, seeds: DataFrame, participants: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def crawl_depth(spark: SparkSession, seeds: DataFrame, participants: DataFrame)
     reached = _cut(spark, seeds.filter(F.col("puuid").isNotNull()).distinct().withColumn("depth", F.lit(0)))
     frontier = reached.select("puuid")
     depth = 0
-    for _ in range(MAX_ROUNDS):
+    while True:
         games = edges.join(frontier, "puuid", "left_semi").select("gameId").distinct()
         candidates = edges.join(games, "gameId", "left_semi").select("puuid").distinct()
         fresh = _cut(spark, candidates.join(reached, "puuid", "left_anti"))
