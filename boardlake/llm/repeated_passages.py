@@ -72,7 +72,7 @@ def _runs(batches):
         ids = part["id"].to_numpy()[rows[at]]
         hashes, later = deal(words.runs(RUN_WORDS, at), ids)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(words.runs(RUN_WORDS, at, 0xA0761D6478BD642F).view(np.int64)), pa.array(ids),
+            [pa.array(hashes.view(np.int64)), pa.array(words.runs(RUN_WORDS, at, 0xA0761D6478BD642F).view(np.int32)[::2]), pa.array(ids),
              pa.array(part["tag"].to_numpy()[rows[at]]), pa.array((at - offsets[:-1][rows[at]]).astype(np.int32)), pa.array(later)],
             ["hash", "check", "id", "tag", "place", "known"])
 
@@ -89,7 +89,7 @@ def _cut(batches):
         counts = np.diff(words.offsets)
         removed = counts - np.diff(np.concatenate(([0], np.cumsum(keep)))[words.offsets])
         texts = [words.text(i, keep[a:b]).decode() for i, (a, b) in enumerate(zip(words.offsets, words.offsets[1:]))]
-        yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts), pa.array(removed), pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+        yield pa.RecordBatch.from_arrays([part["id"], pa.array(counts), pa.array(removed), pa.array(texts, pa.string())], ["id", "n_words", "n_removed", "kept_text"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -102,16 +102,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     other, and null texts count as empty.
     """
     last = F.lit(2**63 - 1)
-    rows = docs.select("doc_id", F.coalesce("doc_id", last).alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", F.hash("text"))
-    anchors = rows.select("id", "tag", "text").mapInArrow(_anchors, "hash long, id long, tag int, place int, known boolean")
+    # Both joins below take these columns, so that Spark deals out the texts only once.
+    rows = docs.select(F.coalesce("doc_id", last).alias("id"), F.coalesce("text", F.lit("")).alias("text")).select("id", F.hash("text").alias("tag"), "text")
+    anchors = rows.mapInArrow(_anchors, "hash long, id long, tag int, place int, known boolean")
     alike = Window.partitionBy("hash")
     shared = anchors.withColumn("shared", F.col("known") | (F.min("id").over(alike) < F.max("id").over(alike))).filter("shared")
     around = shared.groupBy("id", "tag").agg(F.collect_set("place").alias("places"))
-    runs = rows.select("id", "tag", "text").join(around, ["id", "tag"]).mapInArrow(_runs, "hash long, check long, id long, tag int, place int, known boolean")
+    runs = rows.join(around, ["id", "tag"]).mapInArrow(_runs, "hash long, check int, id long, tag int, place int, known boolean")
     repeated = runs.withColumn("least", F.min("id").over(Window.partitionBy("hash", "check"))).filter("known or least < id")
     places = repeated.groupBy("id", "tag").agg(F.collect_set("place").alias("places"))
-    marked = rows.join(places, ["id", "tag"], "left").select("doc_id", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
-    return marked.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    marked = rows.join(places, ["id", "tag"], "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
+    cut = marked.mapInArrow(_cut, "id long, n_words long, n_removed long, kept_text string")
+    return cut.select(F.nullif("id", last).alias("doc_id"), "n_words", "n_removed", "kept_text")
 
 
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
