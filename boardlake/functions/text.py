@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Response bodies that carry no document once parsed: the values that are
-# false in a boolean context (empty array, empty object, null, empty string,
-# zero, false).
-_EMPTY_VALUE_SCHEMAS = ("ARRAY<VOID>", "OBJECT<>", "VOID")
+# Response bodies that parse to an empty value: null, false, any zero, and a
+# string, array or object with nothing in it.
+_EMPTY_JSON = r'^\s*(null|false|-?0(\.0+)?([eE][+-]?[0-9]+)?|""|\[\s*\]|\{\s*\})\s*$'
 
 
 def file_name(path: Column) -> Column:
@@ -29,27 +28,20 @@ def strip_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def parses_as_json(body: Column) -> Column:
+    """True when ``body`` is one JSON value; objects may repeat a field. Never null."""
+    repeats_fields = body.rlike(r"^\s*[\[{]") & F.get_json_object(body, "$").isNotNull()
+    return F.coalesce(F.try_parse_json(body).isNotNull() | repeats_fields, F.lit(False))
+
+
 def is_non_empty_json(body: Column) -> Column:
-    """True when ``body`` parses as JSON whose value is not an empty value.
-
-    Empty values are ``[]``, ``{}``, ``null``, ``""``, ``0`` and ``false``
-    (surrounding white space allowed). Null, blank and malformed text is
-    not usable either. Always true or false, never null.
-    """
-    parsed = F.try_parse_json(body)
-    schema = F.schema_of_variant(parsed)
-    trimmed = strip_whitespace(body)
-    empty = (
-        schema.isin(*_EMPTY_VALUE_SCHEMAS)
-        | trimmed.isin('""', "0", "false", "0.0", "-0")
-    )
-    return F.coalesce(parsed.isNotNull() & ~empty, F.lit(False))
+    """True when ``body`` parses as JSON to a value that isn't empty, whatever the white space. Never null."""
+    return parses_as_json(body) & ~F.coalesce(body.rlike(_EMPTY_JSON), F.lit(True))
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` parses as a JSON object with at least one field."""
-    schema = F.schema_of_variant(F.try_parse_json(body))
-    return F.coalesce(schema.startswith("OBJECT<") & (schema != "OBJECT<>"), F.lit(False))
+    """True when ``body`` parses as a JSON object with at least one field. Never null."""
+    return F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & is_non_empty_json(body)
 
 
 def whole_seconds_or_one(text: Column) -> Column:

@@ -52,6 +52,10 @@ def board_tokens(participants: DataFrame, units: DataFrame, unit_items: DataFram
     )
 
 
+#: No token is left out of a vocabulary for being rare.
+EVERY_TOKEN = 2**31 - 1
+
+
 def held_out(game_id: Column) -> Column:
     """Games kept out of training: gameId divisible by 5."""
     return F.pmod(game_id, F.lit(5)) == 0
@@ -59,7 +63,7 @@ def held_out(game_id: Column) -> Column:
 
 def top4_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="board", minDF=2.0),
+        CountVectorizer(inputCol="tokens", outputCol="board", vocabSize=EVERY_TOKEN),
         VectorAssembler(inputCols=["board", "level"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
@@ -95,7 +99,7 @@ def comp_clusters(boards: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     unit_boards = boards.withColumn(
         "units", F.filter("tokens", lambda t: t.startswith("u:"))
     ).withColumn("units", F.array_distinct(F.transform("units", lambda t: F.regexp_extract(t, r"^u:(.*):[^:]*$", 1))))
-    vectoriser = CountVectorizer(inputCol="units", outputCol="features", binary=True)
+    vectoriser = CountVectorizer(inputCol="units", outputCol="features", binary=True, vocabSize=EVERY_TOKEN)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30)
     model = Pipeline(stages=[vectoriser, kmeans]).fit(unit_boards)
     assigned = model.transform(unit_boards).select("cluster", "placement", "units")

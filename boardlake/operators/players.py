@@ -111,13 +111,11 @@ def player_name_versions(participants: DataFrame, matches: DataFrame) -> DataFra
 
 
 def merge_name_history(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Merge freshly computed versions into a stored history keyed by (puuid, valid_from).
+    """Replace the stored versions of every player in ``versions``.
 
-    Incoming versions replace stored rows with the same key (which closes
-    a stored open version once a later one starts); stored versions that
-    the new input no longer covers are kept. Merging the same input twice
-    gives the same table.
+    ``versions`` must hold all versions of its players, as a new name or a
+    late game can close, shorten or split any stored one. Players that it
+    lacks keep theirs. Merging the same input twice gives the same table.
     """
-    key = ["puuid", "valid_from"]
-    kept = history.join(versions.select(*key), key, "left_anti")
+    kept = history.join(versions.select("puuid").distinct(), "puuid", "left_anti")
     return kept.unionByName(versions.select(*history.columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from boardlake.operators import gold, silver
 from boardlake.session import new_run_dir
-from boardlake.sinks.tables import ensure_schema, replace_table
+from boardlake.sinks.tables import swap_table_files
 from boardlake.sources.tables import bronze_matches
 
 SILVER_DATABASE = "boardlake_silver"
@@ -16,15 +16,14 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, base_path: str,
                    database: str = SILVER_DATABASE) -> DataFrame:
     """Rebuild the five silver tables from all of bronze and report their row counts.
 
-    Each table replaces its previous data and schema at ``base_path/<table>``
-    and is registered in ``database`` (created if absent). Counts are read
-    back from the written tables.
+    Each table is written to a new folder under ``base_path`` and only then
+    put in place of the one registered in ``database`` (created if absent),
+    data and schema alike. Counts are read back from the written tables.
     """
-    ensure_schema(spark, database)
     counts = []
     for table, build in silver.SILVER_TABLES.items():
-        replace_table(build(bronze), database, table, f"{base_path.rstrip('/')}/{table}")
-        counts.append(spark.table(f"{database}.{table}").agg(F.count(F.lit(1)).alias("row_count"))
+        path = swap_table_files(spark, build(bronze), database, table, base_path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), "row_count"))
     report = counts[0]
     for frame in counts[1:]:
@@ -32,9 +31,9 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, base_path: str,
     return report
 
 
-def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild silver from the bronze table of ``tables_dir`` into a fresh run folder."""
-    return refresh_silver(spark, bronze_matches(spark, tables_dir), new_run_dir(spark, "silver"))
+def silver_refresh(spark: SparkSession, tables_dir: str, database: str = SILVER_DATABASE) -> DataFrame:
+    """Rebuild silver in ``database`` from the bronze table of ``tables_dir``."""
+    return refresh_silver(spark, bronze_matches(spark, tables_dir), new_run_dir(spark, "silver"), database)
 
 
 def gold_tables(matches: DataFrame, participants: DataFrame, units: DataFrame, unit_items: DataFrame,
@@ -55,10 +54,13 @@ def gold_tables(matches: DataFrame, participants: DataFrame, units: DataFrame, u
 
 def gold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver once, compute the ten gold aggregates from it, write them,
-    and report each aggregate's row count."""
+    and report each aggregate's row count. Everything lies in a folder of
+    this run; registered tables stay as they are."""
     base = new_run_dir(spark, "gold")
-    refresh_silver(spark, bronze_matches(spark, tables_dir), f"{base}/silver")
-    tables = {name: spark.table(f"{SILVER_DATABASE}.{name}") for name in silver.SILVER_TABLES}
+    bronze, tables = bronze_matches(spark, tables_dir), {}
+    for name, build in silver.SILVER_TABLES.items():
+        build(bronze).write.parquet(f"{base}/silver/{name}")
+        tables[name] = spark.read.parquet(f"{base}/silver/{name}")
     results = gold_tables(tables["tft_matches"], tables["tft_participants"], tables["tft_units"],
                           tables["tft_unit_items"], tables["tft_traits"])
     counts = []

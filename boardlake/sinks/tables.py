@@ -23,11 +23,6 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
     spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} USING {fmt} LOCATION '{location}'")
 
 
-def replace_table(df: DataFrame, database: str, table: str, path: str, fmt: str = "parquet") -> None:
-    """Replace the data and the schema of ``database.table`` stored at ``path``."""
-    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(f"{database}.{table}")
-
-
 def swap_table_files(spark: SparkSession, df: DataFrame, database: str, table: str, base: str,
                      fmt: str = "parquet") -> str:
     """Write ``df`` to a fresh folder under ``base`` and point the table at it.
@@ -38,7 +33,13 @@ def swap_table_files(spark: SparkSession, df: DataFrame, database: str, table: s
     """
     target = f"{base.rstrip('/')}/{table}-{uuid.uuid4().hex}"
     df.write.format(fmt).mode("errorifexists").save(target)
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    ensure_schema(spark, database)
+    exists = spark.catalog.tableExists(f"{database}.{table}")
+    if exists and spark.table(f"{database}.{table}").schema != spark.read.format(fmt).load(target).schema:
+        # The table only points at its files, which stay.
+        spark.sql(f"DROP TABLE {database}.{table}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {database}.{table} SET LOCATION '{target}'")
         spark.catalog.refreshTable(f"{database}.{table}")
     else:

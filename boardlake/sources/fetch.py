@@ -3,7 +3,7 @@
 Requests are spread over ``partitions`` tasks with ``mapInPandas``; each
 task gets ``rate / partitions`` requests per second of the shared budget
 and paces itself. A 429 waits ``Retry-After`` seconds (1 when absent) and
-retries, up to ``max_attempts``; 401 and 403 fail the job; any other
+retries until another answer comes; 401 and 403 fail the job; any other
 failure comes back as a row, so its key stays pending. The transport and
 the clock are parameters: production passes an HTTP client, tests pass a
 fake. The token travels inside the function closure, never in a column.
@@ -56,7 +56,7 @@ def _retry_after(headers: dict) -> float:
 
 def fetch_responses(requests: DataFrame, token: str, transport: Transport = urllib_transport,
                     rate_per_second: float = 0.8, partitions: int = 1, timeout: float = 10.0,
-                    max_attempts: int = 5, sleep: Callable[[float], None] = time.sleep,
+                    sleep: Callable[[float], None] = time.sleep,
                     header_name: str = "X-API-Token") -> DataFrame:
     """One response row per (route, key, url) request row."""
     if not token:
@@ -70,7 +70,7 @@ def fetch_responses(requests: DataFrame, token: str, transport: Transport = urll
             out = []
             for route, key, url in zip(batch["route"], batch["key"], batch["url"]):
                 waited, attempts, status, body = 0.0, 0, None, None
-                while attempts < max_attempts:
+                while True:
                     attempts += 1
                     status, response_headers, body = transport(url, headers, timeout)
                     if status in (401, 403):

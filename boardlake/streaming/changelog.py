@@ -18,10 +18,15 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
-    """All batches written so far (empty with ``schema`` before the first)."""
+def read_log(spark: SparkSession, log_dir: str, schema: str, before: int | None = None) -> DataFrame:
+    """All batches written so far (empty with ``schema`` before the first).
+
+    With ``before``, only batches of a lower number: what a batch that is
+    run again wrote in its first attempt doesn't count.
+    """
     try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(log_dir)
+        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(log_dir)
+        return log if before is None else log.filter(F.col("batch_id") < before)
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             return spark.createDataFrame([], f"{schema}, batch_id bigint")

@@ -42,7 +42,7 @@ def _run(writer, checkpoint_dir: str) -> None:
 
 # Bronze ingest ---------------------------------------------------------------
 
-INGEST_SCHEMA = "match_id string, game_id bigint, game_datetime bigint, participants bigint, units bigint"
+INGEST_SCHEMA = f"match_id string, doc {collection.schemas.MATCH_DOCUMENT}, ingestion_timestamp timestamp, source_file string"
 
 
 def run_bronze_ingest(spark: SparkSession, responses_landing: str, response_schema, held_bronze: DataFrame,
@@ -51,7 +51,7 @@ def run_bronze_ingest(spark: SparkSession, responses_landing: str, response_sche
 
     A batch keeps, per match id, its earliest usable response, drops ids
     already held at the start or loaded by an earlier batch, and writes
-    the parsed documents (with load time and source) to ``out_dir/loaded``;
+    the whole parsed documents (with load time and source) to ``out_dir/loaded``;
     bodies that fail to parse go to ``out_dir/quarantine``.
     """
     held_at_start = collection.held_match_ids(held_bronze)
@@ -59,18 +59,16 @@ def run_bronze_ingest(spark: SparkSession, responses_landing: str, response_sche
     quarantine_dir = f"{out_dir}/quarantine"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_log(spark, loaded_dir, "match_id string").select("match_id")
+        earlier = read_log(spark, loaded_dir, "match_id string", before=batch_id).select("match_id")
         candidates = batch.filter(F.col("status") == 200)
         usable = keep_first(
             candidates.filter(is_json_object(F.col("body"))), ["match_id"],
             [F.col("requested_at").asc(), F.col("body").asc()],
         )
         fresh = usable.join(held_at_start, "match_id", "left_anti").join(earlier, "match_id", "left_anti")
-        parsed = collection.match_load_summary(
-            fresh.select("match_id", F.from_json("body", collection.schemas.MATCH_DOCUMENT).alias("doc"))
-        ).withColumn("ingestion_timestamp", F.current_timestamp()).withColumn(
-            "source_file", F.concat(F.lit("response:"), F.col("match_id"))
-        )
+        parsed = fresh.select(
+            "match_id", F.from_json("body", collection.schemas.MATCH_DOCUMENT).alias("doc"),
+            F.current_timestamp().alias("ingestion_timestamp"), F.concat(F.lit("response:"), F.col("match_id")).alias("source_file"))
         write_batch(parsed, loaded_dir, batch_id)
         bad = candidates.filter(~is_json_object(F.col("body")) & F.col("body").isNotNull()).select(
             "match_id", "requested_at", "body"
@@ -79,8 +77,7 @@ def run_bronze_ingest(spark: SparkSession, responses_landing: str, response_sche
 
     stream = _stream(spark, responses_landing, response_schema, files_per_batch)
     _run(stream.writeStream.foreachBatch(load), checkpoint_dir)
-    log = read_log(spark, loaded_dir, f"{INGEST_SCHEMA}, ingestion_timestamp timestamp, source_file string")
-    return log.select("match_id", "game_id", "game_datetime", "participants", "units")
+    return collection.match_load_summary(read_log(spark, loaded_dir, INGEST_SCHEMA))
 
 
 # Silver participants ---------------------------------------------------------

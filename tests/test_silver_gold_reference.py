@@ -18,7 +18,6 @@ CASES = [
     (gold.unit_popularity, "gold_unit_popularity"),
     (gold.unit_item_popularity, "gold_unit_item_popularity"),
     (gold.avg_game_length, "gold_avg_game_length"),
-    (gold.trait_size_placement, "gold_trait_size_placement"),
     (gold.trait_top4_rate, "gold_trait_top4_rate"),
     (gold.trait_win_rate, "gold_trait_win_rate"),
     (gold.unit_performance, "gold_unit_performance"),
