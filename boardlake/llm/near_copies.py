@@ -29,8 +29,8 @@ SIMILARITY = 0.8
 #: With 32 bands of 4 places, a pair of similarity 0.8 is missed once in twenty million.
 BANDS, BAND_PLACES = 32, 4
 PLACES = BANDS * BAND_PLACES
-#: Each document of a bucket is compared with so many that follow it; larger buckets go on in rounds.
-NEIGHBOURS = 8
+#: In buckets of up to one more than NEIGHBOURS documents all meet. In larger ones each meets the next few, and rounds follow.
+NEIGHBOURS, NEXT_FEW = 8, 2
 #: Buckets larger than this are ordered in parts of about this size.
 PART_ROWS = 2_000
 
@@ -123,7 +123,8 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 def _near_pairs(buckets: DataFrame) -> DataFrame:
     """Pairs of each document with the next few of its bucket, in an order that differs from bucket to bucket."""
     order = Window.partitionBy("bucket", "part").orderBy(F.xxhash64("bucket", "id"))
-    following = [F.lead("id", k).over(order) for k in range(1, NEIGHBOURS + 1)]
+    small = F.col("n") <= NEIGHBOURS + 1
+    following = [F.when(small | F.lit(k <= NEXT_FEW), F.lead("id", k).over(order)) for k in range(1, NEIGHBOURS + 1)]
     pairs = buckets.select("id", F.array(*following).alias("next")).select("id", F.explode("next").alias("other")).filter("other is not null")
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
@@ -149,6 +150,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     bands = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = bands.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART_ROWS))).checkpoint()
+    texts = texts.join(buckets.select("id").distinct(), "id", "left_semi").checkpoint()
     links = _verified(texts, _near_pairs(buckets))
     large = buckets.filter(F.col("n") > NEIGHBOURS + 1).select("bucket", "id")
     while True:
@@ -159,7 +161,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         links = links.unionByName(found)
     classes = member.join(labels.select(F.col("node").alias("first"), "component"), "first", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "first").alias("class_id"))
-    every = texts.select(F.col("id").alias("doc_id")).distinct().join(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")), "doc_id", "left")
+    every = docs.filter("doc_id is not null").select("doc_id").distinct().join(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")), "doc_id", "left")
     every = every.withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return every.join(every.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size")), "class_id").select("doc_id", "class_id", "class_size")
 
