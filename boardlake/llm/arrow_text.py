@@ -12,11 +12,12 @@ SLICE_BYTES = 4_000_000
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose ``column`` holds about ``most`` bytes; one longer value stays whole."""
+    """Cut batches into runs of rows whose ``column`` holds about ``most`` bytes, or states them as a number; one longer value stays whole."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):

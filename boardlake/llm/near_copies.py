@@ -8,14 +8,19 @@ lies below its own count. A process is followed only while it can still
 lower the signature, so a long text costs little more than reading it.
 Two signatures agree in a place with the probability of the similarity.
 
-Documents that agree in a band of places are candidates, and every link is
-verified on the texts themselves.
+Documents that agree in a band of places share a bucket. Rows are sorted by
+bucket and cut anywhere, so a bucket of any size spreads over many tasks,
+and who meets whom follows from the order. Every link is verified on the
+texts themselves.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from boardlake.llm import arrow_text
@@ -29,10 +34,9 @@ SIMILARITY = 0.8
 #: With 32 bands of 4 places, a pair of similarity 0.8 is missed once in twenty million.
 BANDS, BAND_PLACES = 32, 4
 PLACES = BANDS * BAND_PLACES
-#: In buckets of up to one more than NEIGHBOURS documents all meet. In larger ones each meets the next few, and rounds follow.
+#: In buckets of up to one more than NEIGHBOURS documents all meet. In larger ones each meets the first and the NEXT_FEW before it, and rounds follow.
 NEIGHBOURS, NEXT_FEW = 8, 2
-#: Buckets larger than this are ordered in parts of about this size.
-PART_ROWS = 2_000
+PLACED = ["bucket", "place", "id", "class"]
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,11 +103,21 @@ def _sign(batches):
             [part["id"], *digests, arrow_text.ragged(bands.view(np.int64).ravel(), np.arange(n + 1) * BANDS)], ["id", "bag", "bag2", "bands"]).filter(pa.array(some))
 
 
+def _pack(batches):
+    packer = zstandard.ZstdCompressor()
+    for part in arrow_text.slices(batches, "text"):
+        texts = [t.encode() for t in arrow_text.texts(part, "text")]
+        yield pa.RecordBatch.from_arrays(
+            [part["id"], pa.array([len(t) for t in texts], pa.int64()), pa.array([packer.compress(t) for t in texts], pa.binary())], ["id", "size", "packed"])
+
+
 def _compare(batches):
-    for part in arrow_text.slices(batches, "text_a", arrow_text.SLICE_BYTES // 2):
+    unpacker = zstandard.ZstdDecompressor()
+    for part in arrow_text.slices(batches, "size"):
         sides = []
-        for name in ("text_a", "text_b"):
-            row, shingle, count = bags(Words(part[name]))
+        for name in ("packed_a", "packed_b"):
+            texts = pa.array([unpacker.decompress(t) for t in part[name].to_pylist()], pa.large_binary())
+            row, shingle, count = bags(Words(texts.cast(pa.large_string())))
             sides.append((mix(shingle + mix(row.astype(np.uint64))), row, count))
         (a, row_a, count_a), (b, row_b, count_b) = sides
         _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
@@ -115,18 +129,67 @@ def _compare(batches):
 
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long").checkpoint()
+    side = lambda name: texts.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("packed").alias(f"packed_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), "packed_a", "packed_b").mapInArrow(_compare, "a long, b long").checkpoint()
 
 
-def _near_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs of each document with the next few of its bucket, in an order that differs from bucket to bucket."""
-    order = Window.partitionBy("bucket", "part").orderBy(F.xxhash64("bucket", "id"))
-    small = F.col("n") <= NEIGHBOURS + 1
-    following = [F.when(small | F.lit(k <= NEXT_FEW), F.lead("id", k).over(order)) for k in range(1, NEIGHBOURS + 1)]
-    pairs = buckets.select("id", F.array(*following).alias("next")).select("id", F.explode("next").alias("other")).filter("other is not null")
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+def _meet(number: int, batches):
+    """Pairs of documents of different classes from rows in order of bucket and place.
+
+    In round 0 each document meets the first of its bucket, later also
+    those before it. From round 2 on, only what lies beyond the small
+    buckets is new. The rows at both ends of a task come out too, without
+    a partner, as their bucket may go on in the next task.
+    """
+    def met(a, b):
+        nothing = pa.nulls(len(a), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), *[nothing] * 3], ["a", "b", "bucket", "place", "class"])
+
+    def edge(rows):
+        bucket, place, ids, classes = map(pa.array, rows)
+        return pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.int64()), bucket, place, classes], ["a", "b", "bucket", "place", "class"])
+
+    # The last rows of the bucket so far, how many rows it had before them, and its first row.
+    last, skipped, first = np.empty((4, 0), np.int64), 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = np.stack([batch[c].to_numpy() for c in PLACED])
+        if first is None:
+            yield edge(new[:, :NEIGHBOURS])
+        rows = np.concatenate((last, new), axis=1)
+        bucket, _, ids, classes = rows
+        starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+        run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(bucket))))
+        firsts = rows[:, starts]
+        if last.size:
+            firsts[:, 0] = first
+        at = np.arange(len(bucket)) - starts[run] + np.where(run == 0, skipped, 0)
+        fresh = (np.arange(len(bucket)) >= last.shape[1]) & ((at > NEIGHBOURS) | (number < 2))
+        i = np.flatnonzero(fresh & (classes != firsts[3][run]))
+        yield met(firsts[2][run[i]], ids[i])
+        for k in range(1, NEIGHBOURS + 1) if number else ():
+            i = np.flatnonzero(fresh[k:] & (run[k:] == run[:-k]) & (classes[k:] != classes[:-k]) & ((at[k:] <= NEIGHBOURS) | (k <= NEXT_FEW))) + k
+            yield met(ids[i - k], ids[i])
+        begin = max(starts[-1], len(bucket) - NEIGHBOURS)
+        last, skipped, first = rows[:, begin:], int(at[begin]), firsts[:, -1]
+    if last.size:
+        yield edge(last)
+
+
+def _meetings(banded: DataFrame, number: int) -> DataFrame:
+    """Pairs (a, b), a < b, of documents of different classes that meet in round ``number``; a pair may come up in several buckets."""
+    each = banded.select("id", "class", F.explode("bands").alias("bucket"))
+    placed = each.withColumn("place", F.xxhash64("bucket", "id", F.lit(number)) if number else F.col("id")).select(*PLACED)
+    met = placed.repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place").mapInArrow(
+        partial(_meet, number), "a long, b long, bucket long, place long, class long").checkpoint()
+    # A few rows for each task.
+    edges = met.filter("b is null").select("bucket", "place", F.col("a").alias("id"), "class").distinct()
+    order = Window.partitionBy("bucket").orderBy("place", "id")
+    before = F.array(*(F.lag(F.struct("id", "class"), k).over(order) for k in range(1, NEIGHBOURS + 1)))
+    across = edges.select("id", "class", before.alias("before")).select("id", "class", F.explode("before").alias("other")).filter("other.class <> class")
+    return met.filter("b is not null").select("a", "b").unionByName(across.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")))
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
@@ -137,26 +200,29 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     start. Empty and null texts resemble nothing. Rows without an id are
     left out; rows that share an id share the smallest class of any.
 
-    In small buckets all documents meet. Of larger ones, each meets its
-    neighbours in up to 32 orders; after that, the best-linked document of
-    a bucket is compared with all that are still in other classes, until
-    a round finds no link.
+    First, each document is compared with the one that comes first in most
+    of its buckets, which settles nearly all. After that only documents of
+    different classes meet: all of them in small buckets, neighbours in up
+    to 32 orders in larger ones, in rounds until one finds no link.
     """
     shared_dir(docs.sparkSession)
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     signed = texts.mapInArrow(_sign, "id long, bag long, bag2 long, bands array<long>").checkpoint()
     first = signed.groupBy("bag", "bag2").agg(F.min("id").alias("first"))
     member = signed.select("id", "bag", "bag2").join(first, ["bag", "bag2"]).select("id", "first")
-    bands = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
-    sizes = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    buckets = bands.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART_ROWS))).checkpoint()
-    texts = texts.join(buckets.select("id").distinct(), "id", "left_semi").checkpoint()
-    links = _verified(texts, _near_pairs(buckets))
-    large = buckets.filter(F.col("n") > NEIGHBOURS + 1).select("bucket", "id")
+    banded = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", "bands")
+    met = _meetings(banded.withColumn("class", F.col("id")), 0)
+    near = met.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    banded = banded.join(near, "id", "left_semi").checkpoint()
+    packed = texts.mapInArrow(_pack, "id long, size long, packed binary").join(near, "id", "left_semi").checkpoint()
+    most = met.groupBy("b", "a").agg(F.count(F.lit(1)).alias("n")).groupBy("b").agg(F.max(F.struct("n", (-F.col("a")).alias("a"))).alias("most"))
+    links, number = _verified(packed, most.select((-F.col("most.a")).alias("a"), "b")), 0
     while True:
+        number += 1
         labels = component_labels(links).checkpoint()
-        pairs = _pivot_pairs(large, labels, links)
-        if pairs.isEmpty() or (found := _verified(texts, pairs)).isEmpty():
+        classed = banded.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", "bands", F.coalesce("component", "id").alias("class"))
+        found = _verified(packed, _meetings(classed, number).distinct())
+        if found.isEmpty():
             break
         links = links.unionByName(found)
     classes = member.join(labels.select(F.col("node").alias("first"), "component"), "first", "left").select(
@@ -166,17 +232,6 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     return every.join(every.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size")), "class_id").select("doc_id", "class_id", "class_size")
 
 
-def _pivot_pairs(large: DataFrame, labels: DataFrame, links: DataFrame) -> DataFrame:
-    """In each large bucket, the document with most links beside every document of another class."""
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
-    known = large.join(labels.withColumnRenamed("node", "id"), "id", "left").join(degree, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("class"), F.coalesce("degree", F.lit(0)).alias("degree"))
-    pivots = known.groupBy("bucket").agg(F.max(F.struct("degree", "id", "class")).alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
-    open_buckets = pivots.filter("low <> high").select("bucket", "pivot")
-    pairs = known.join(open_buckets, "bucket").filter(F.col("class") != F.col("pivot.class"))
-    return pairs.select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct().checkpoint()
-
-
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents into classes of near copies."""
     return near_copy_classes(read_table(spark, tables_dir, "documents"))
