@@ -37,6 +37,10 @@ PLACES = BANDS * BAND_PLACES
 #: In buckets of up to one more than NEIGHBOURS documents all meet. In larger ones each meets the first and the NEXT_FEW before it, and rounds follow.
 NEIGHBOURS, NEXT_FEW = 8, 2
 PLACED = ["bucket", "place", "id", "class"]
+#: Two bits of each place tell most chance meetings from links before any text moves. With a similarity of 0.8,
+#: fewer places than this agree once in a hundred million pairs.
+SKETCH = ["low1", "low2", "high1", "high2"]
+AGREEING = 84
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +92,9 @@ def _sign(batches):
     for part in arrow_text.slices(batches, "text"):
         row, shingle, count = bags(Words(part["text"]))
         n = part.num_rows
-        signed = signatures(row, shingle, count, n).view(np.uint64).reshape(n, BANDS, BAND_PLACES)
+        signed = signatures(row, shingle, count, n).view(np.uint64)
+        sketch = [pa.array(np.packbits(mix(signed) >> np.uint64(bit) & np.uint64(1) > 0, axis=1).view(np.int64)[:, k]) for bit in (0, 1) for k in (0, 1)]
+        signed = signed.reshape(n, BANDS, BAND_PLACES)
         bands = np.full((n, BANDS), 0, np.uint64)
         for k in range(BAND_PLACES):
             bands = mix(bands + signed[:, :, k])
@@ -100,7 +106,8 @@ def _sign(batches):
             digests.append(pa.array(digest.view(np.int64)))
         some = np.bincount(row, minlength=n) > 0
         yield pa.RecordBatch.from_arrays(
-            [part["id"], *digests, arrow_text.ragged(bands.view(np.int64).ravel(), np.arange(n + 1) * BANDS)], ["id", "bag", "bag2", "bands"]).filter(pa.array(some))
+            [part["id"], *digests, *sketch, arrow_text.ragged(bands.view(np.int64).ravel(), np.arange(n + 1) * BANDS)],
+            ["id", "bag", "bag2", *SKETCH, "bands"]).filter(pa.array(some))
 
 
 def _pack(batches):
@@ -134,6 +141,12 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), "packed_a", "packed_b").mapInArrow(_compare, "a long, b long").checkpoint()
 
 
+def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether two lists of rows may be links: of different classes, and of sketches that agree enough."""
+    low1, low2, high1, high2 = (x[4:] ^ y[4:]).view(np.uint64)
+    return (x[3] != y[3]) & (np.bitwise_count(low1 | high1) + np.bitwise_count(low2 | high2) <= PLACES - AGREEING)
+
+
 def _meet(number: int, batches):
     """Pairs of documents of different classes from rows in order of bucket and place.
 
@@ -147,19 +160,19 @@ def _meet(number: int, batches):
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), *[nothing] * 3], ["a", "b", "bucket", "place", "class"])
 
     def edge(rows):
-        bucket, place, ids, classes = map(pa.array, rows)
+        bucket, place, ids, classes = map(pa.array, rows[:4])
         return pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), pa.int64()), bucket, place, classes], ["a", "b", "bucket", "place", "class"])
 
     # The last rows of the bucket so far, how many rows it had before them, and its first row.
-    last, skipped, first = np.empty((4, 0), np.int64), 0, None
+    last, skipped, first = np.empty((len(PLACED + SKETCH), 0), np.int64), 0, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        new = np.stack([batch[c].to_numpy() for c in PLACED])
+        new = np.stack([batch[c].to_numpy() for c in PLACED + SKETCH])
         if first is None:
             yield edge(new[:, :NEIGHBOURS])
         rows = np.concatenate((last, new), axis=1)
-        bucket, _, ids, classes = rows
+        bucket, ids = rows[0], rows[2]
         starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
         run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(bucket))))
         firsts = rows[:, starts]
@@ -167,10 +180,12 @@ def _meet(number: int, batches):
             firsts[:, 0] = first
         at = np.arange(len(bucket)) - starts[run] + np.where(run == 0, skipped, 0)
         fresh = (np.arange(len(bucket)) >= last.shape[1]) & ((at > NEIGHBOURS) | (number < 2))
-        i = np.flatnonzero(fresh & (classes != firsts[3][run]))
+        i = np.flatnonzero(fresh)
+        i = i[_alike(rows[:, i], firsts[:, run[i]])]
         yield met(firsts[2][run[i]], ids[i])
         for k in range(1, NEIGHBOURS + 1) if number else ():
-            i = np.flatnonzero(fresh[k:] & (run[k:] == run[:-k]) & (classes[k:] != classes[:-k]) & ((at[k:] <= NEIGHBOURS) | (k <= NEXT_FEW))) + k
+            i = np.flatnonzero(fresh[k:] & (run[k:] == run[:-k]) & ((at[k:] <= NEIGHBOURS) | (k <= NEXT_FEW))) + k
+            i = i[_alike(rows[:, i], rows[:, i - k])]
             yield met(ids[i - k], ids[i])
         begin = max(starts[-1], len(bucket) - NEIGHBOURS)
         last, skipped, first = rows[:, begin:], int(at[begin]), firsts[:, -1]
@@ -180,8 +195,10 @@ def _meet(number: int, batches):
 
 def _meetings(banded: DataFrame, number: int) -> DataFrame:
     """Pairs (a, b), a < b, of documents of different classes that meet in round ``number``; a pair may come up in several buckets."""
-    each = banded.select("id", "class", F.explode("bands").alias("bucket"))
-    placed = each.withColumn("place", F.xxhash64("bucket", "id", F.lit(number)) if number else F.col("id")).select(*PLACED)
+    # Round 0 also finds out who shares a bucket with anyone, so nothing is screened there.
+    sketch = SKETCH if number else [F.lit(0).cast("long").alias(c) for c in SKETCH]
+    each = banded.select("id", "class", *sketch, F.explode("bands").alias("bucket"))
+    placed = each.withColumn("place", F.xxhash64("bucket", "id", F.lit(number)) if number else F.col("id")).select(*PLACED, *SKETCH)
     met = placed.repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place").mapInArrow(
         partial(_meet, number), "a long, b long, bucket long, place long, class long").checkpoint()
     # A few rows for each task.
@@ -207,10 +224,10 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = texts.mapInArrow(_sign, "id long, bag long, bag2 long, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_sign, f"id long, bag long, bag2 long, {' long, '.join(SKETCH)} long, bands array<long>").checkpoint()
     first = signed.groupBy("bag", "bag2").agg(F.min("id").alias("first"))
     member = signed.select("id", "bag", "bag2").join(first, ["bag", "bag2"]).select("id", "first")
-    banded = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", "bands")
+    banded = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", *SKETCH, "bands")
     met = _meetings(banded.withColumn("class", F.col("id")), 0)
     near = met.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     banded = banded.join(near, "id", "left_semi").checkpoint()
@@ -220,7 +237,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     while True:
         number += 1
         labels = component_labels(links).checkpoint()
-        classed = banded.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", "bands", F.coalesce("component", "id").alias("class"))
+        classed = banded.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", *SKETCH, "bands", F.coalesce("component", "id").alias("class"))
         found = _verified(packed, _meetings(classed, number).distinct())
         if found.isEmpty():
             break
