@@ -83,7 +83,8 @@ def mix(docs: DataFrame, tree: Mapping[str, Column] | None = None, tokens: Colum
     path = Window.partitionBy(*levels).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = ordered.groupBy(*levels, "part").agg(F.sum("tokens").alias("n")).select(*levels, "part", F.coalesce(F.sum("n").over(path), F.lit(0)).alias("part_at"))
     inside = Window.partitionBy(*levels, "part").orderBy("order", "doc_id", "tokens").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ordered.withColumn("at", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(parts, [*levels, "part"])
+    # Without this, rows that a join has dealt out by source would stay so, and a large source would be one task's.
+    placed = ordered.repartition(*levels, "part").withColumn("at", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).join(parts, [*levels, "part"])
     once_more = (F.col("part_at") + F.col("at") < F.col("rest")).cast("int")
     return placed.select("doc_id", *levels, "tokens", F.when(F.col("tokens") > 0, F.col("passes") + once_more).otherwise(0).alias("copies"))
 
