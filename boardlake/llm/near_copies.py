@@ -137,7 +137,9 @@ def _compare(batches):
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     side = lambda name: texts.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("packed").alias(f"packed_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    # Pairs are few bytes but much work, so their number of tasks is fixed, or they would all end up in one.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.repartition(tasks, "a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
     return both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("size"), "packed_a", "packed_b").mapInArrow(_compare, "a long, b long").checkpoint()
 
 
@@ -238,10 +240,10 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         number += 1
         labels = component_labels(links).checkpoint()
         classed = banded.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", *SKETCH, "bands", F.coalesce("component", "id").alias("class"))
-        found = _verified(packed, _meetings(classed, number).distinct())
+        found = _verified(packed, _meetings(classed, number))
         if found.isEmpty():
             break
-        links = links.unionByName(found)
+        links = labels.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(found)
     classes = member.join(labels.select(F.col("node").alias("first"), "component"), "first", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "first").alias("class_id"))
     every = docs.filter("doc_id is not null").select("doc_id").distinct().join(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")), "doc_id", "left")
