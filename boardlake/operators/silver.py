@@ -75,11 +75,11 @@ def silver_match_versions(bronze: DataFrame) -> DataFrame:
     return keep_first(rows, ["gameId"], latest_load_order()).select("gameId", "game_version")
 
 
-def silver_participants(bronze: DataFrame) -> DataFrame:
-    """tft_participants: one row per (gameId, puuid); a null puuid is one row per game."""
-    rows = explode_participants(bronze, ["puuid", *PARTICIPANT_FIELDS])
+def silver_participants(bronze: DataFrame, fields: Sequence[str] = PARTICIPANT_FIELDS) -> DataFrame:
+    """tft_participants, or only some of its ``fields``: one row per (gameId, puuid); a null puuid is one row per game."""
+    rows = explode_participants(bronze, ["puuid", *fields])
     survivors = keep_first(rows, ["gameId", "puuid"], latest_load_order(F.col("position")))
-    return survivors.select("gameId", "puuid", *PARTICIPANT_FIELDS, *LINEAGE)
+    return survivors.select("gameId", "puuid", *fields, *LINEAGE)
 
 
 def _board_elements(bronze: DataFrame, array_field: str) -> DataFrame:

@@ -4,39 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardlake.operators import analytics, approximate, players, silver
-from boardlake.sources.tables import MATCH_HISTORIES, bronze_matches, read_table
+from boardlake.operators import analytics, approximate, players
+from boardlake.plans import silver
+from boardlake.sources.tables import MATCH_HISTORIES, read_table
 
 
 class _Silver:
     """Lazily derived silver frames over one bronze table."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.bronze = bronze_matches(spark, tables_dir)
+        self.source = spark, tables_dir
 
     @property
     def matches(self) -> DataFrame:
-        return silver.silver_matches(self.bronze)
+        return silver.silver_matches(*self.source)
 
     @property
     def participants(self) -> DataFrame:
-        return silver.silver_participants(self.bronze)
+        return silver.silver_participants(*self.source)
+
+    def players(self, *fields: str) -> DataFrame:
+        """Participants with only some of their fields."""
+        return silver.silver_participants(*self.source, fields)
 
     @property
     def units(self) -> DataFrame:
-        return silver.silver_units(self.bronze)
+        return silver.silver_units(*self.source)
 
     @property
     def unit_items(self) -> DataFrame:
-        return silver.silver_unit_items(self.bronze)
+        return silver.silver_unit_items(*self.source)
 
     @property
     def traits(self) -> DataFrame:
-        return silver.silver_traits(self.bronze)
+        return silver.silver_traits(*self.source)
 
     @property
     def versions(self) -> DataFrame:
-        return silver.silver_match_versions(self.bronze)
+        return silver.silver_match_versions(*self.source)
 
 
 def player_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,47 +56,47 @@ def top_players_by_top4_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trait_tier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.trait_tier_performance(s.traits, s.participants)
+    return analytics.trait_tier_performance(s.traits, s.players("placement"))
 
 
 def unit_star_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.unit_star_performance(s.units, s.participants)
+    return analytics.unit_star_performance(s.units, s.players("placement"))
 
 
 def item_build_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.item_build_performance(s.unit_items, s.participants)
+    return analytics.item_build_performance(s.unit_items, s.players("placement"))
 
 
 def comp_signature_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.comp_signature_performance(s.traits, s.participants)
+    return analytics.comp_signature_performance(s.traits, s.players("placement"))
 
 
 def trait_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.trait_pair_cooccurrence(s.traits, s.participants)
+    return analytics.trait_pair_cooccurrence(s.traits, s.players("placement"))
 
 
 def unit_pair_synergy(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.unit_pair_synergy(s.units, s.participants)
+    return analytics.unit_pair_synergy(s.units, s.players("placement"))
 
 
 def unit_item_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.unit_item_lift(s.unit_items, s.units, s.participants)
+    return analytics.unit_item_lift(s.unit_items, s.units, s.players("placement"))
 
 
 def daily_trait_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.daily_trait_trend(s.traits, s.participants, s.matches)
+    return analytics.daily_trait_trend(s.traits, s.players("placement"), s.matches)
 
 
 def patch_unit_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.patch_unit_performance(s.units, s.participants, s.versions)
+    return analytics.patch_unit_performance(s.units, s.players("placement"), s.versions)
 
 
 def queue_game_length(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,12 +109,12 @@ def placement_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_trait_preference(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return analytics.player_trait_preference(s.traits, s.participants)
+    return analytics.player_trait_preference(s.traits, s.players("placement"))
 
 
 def approx_daily_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return approximate.approx_daily_players(s.participants, s.matches)
+    return approximate.approx_daily_players(s.players("placement"), s.matches)
 
 
 def approx_elimination_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,20 +127,20 @@ def approx_unit_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_player_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return players.daily_player_activity(s.participants, s.matches)
+    return players.daily_player_activity(s.players("placement"), s.matches)
 
 
 def stale_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
     histories = read_table(spark, tables_dir, MATCH_HISTORIES)
-    return players.stale_histories(histories, s.participants, s.matches)
+    return players.stale_histories(histories, s.players("placement"), s.matches)
 
 
 def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return players.player_sessions(s.participants, s.matches)
+    return players.player_sessions(s.players("placement"), s.matches)
 
 
 def player_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
-    return players.player_name_versions(s.participants, s.matches)
+    return players.player_name_versions(s.players("riotIdGameName"), s.matches)

@@ -21,7 +21,8 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_id_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.match_id_consistency(bronze_matches(spark, tables_dir))
+    fields = "info struct<gameId bigint>, metadata struct<match_id string>, source_file string"
+    return bronze.match_id_consistency(bronze_matches(spark, tables_dir, fields))
 
 
 def match_document_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +30,10 @@ def match_document_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.bronze_compaction_report(bronze_matches(spark, tables_dir))
+    fields = "info struct<gameId bigint>, ingestion_timestamp timestamp, source_file string"
+    return bronze.bronze_compaction_report(bronze_matches(spark, tables_dir, fields))
 
 
 def participants_merge_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.participants_merge_report(bronze_matches(spark, tables_dir))
+    fields = "info struct<gameId bigint, participants array<struct<puuid string>>>, ingestion_timestamp timestamp, source_file string"
+    return bronze.participants_merge_report(bronze_matches(spark, tables_dir, fields))

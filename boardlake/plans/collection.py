@@ -10,6 +10,9 @@ from boardlake.sources.tables import (
     bronze_matches, read_table,
 )
 
+#: What tells whether a match document is loaded.
+LOADED = "info struct<gameId bigint>, metadata struct<match_id string>"
+
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PLAYER_DOCUMENTS)
@@ -33,7 +36,7 @@ def tft_match_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.tft_match_collection(
         read_table(spark, tables_dir, MATCH_HISTORIES),
         read_table(spark, tables_dir, MATCH_RESPONSES),
-        bronze_matches(spark, tables_dir),
+        bronze_matches(spark, tables_dir, LOADED),
     )
 
 
@@ -97,7 +100,7 @@ def bronze_player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return c.new_match_documents(read_table(spark, tables_dir, MATCH_RESPONSES), bronze_matches(spark, tables_dir))
+    return c.new_match_documents(read_table(spark, tables_dir, MATCH_RESPONSES), bronze_matches(spark, tables_dir, LOADED))
 
 
 def bronze_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardlake.operators import ladder, silver
+from boardlake.operators import ladder
+from boardlake.plans import silver
 from boardlake.sources.tables import (
-    COLLECTION_JOBS, LADDER_ENTRIES, LEADERBOARDS, bronze_matches, read_table,
+    COLLECTION_JOBS, LADDER_ENTRIES, LEADERBOARDS, read_table,
 )
 
 
@@ -31,7 +32,7 @@ def ladder_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ladder_tier_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    participants = silver.silver_participants(bronze_matches(spark, tables_dir))
+    participants = silver.silver_participants(spark, tables_dir, ["placement"])
     return ladder.ladder_tier_placement(ladder_snapshot_entries(spark, tables_dir), participants)
 
 

@@ -18,13 +18,20 @@ MATCH_RESPONSES = "match_responses"
 COLLECTION_JOBS = "collection_jobs"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored under ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, fields: str | None = None) -> DataFrame:
+    """Read table ``name`` stored under ``tables_dir``, or only the ``fields`` of a schema string."""
+    reader = spark.read.schema(fields) if fields else spark.read
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def bronze_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, BRONZE_MATCHES)
+def bronze_matches(spark: SparkSession, tables_dir: str, fields: str | None = None) -> DataFrame:
+    """The bronze match documents.
+
+    With ``fields``, a schema string, the scan reads only the columns and
+    nested fields that it names. Catalyst alone reads whole structs as
+    soon as a filter stands between an explode and its use.
+    """
+    return read_table(spark, tables_dir, BRONZE_MATCHES, fields)
 
 
 def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:
