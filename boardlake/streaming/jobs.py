@@ -24,6 +24,9 @@ from boardlake.streaming.state_updates import HOURLY_DELTA, HOURLY_STATE, TRAIT_
 
 cloudpickle.register_pickle_by_value(state_updates)
 
+#: Files a batch takes at most, so that a backlog neither comes file by file nor all at once.
+FILES_PER_BATCH = 1000
+
 
 def _stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int) -> DataFrame:
     return (
@@ -46,7 +49,7 @@ INGEST_SCHEMA = f"match_id string, doc {collection.schemas.MATCH_DOCUMENT}, inge
 
 
 def run_bronze_ingest(spark: SparkSession, responses_landing: str, response_schema, held_bronze: DataFrame,
-                      out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                      out_dir: str, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Load each usable match document once, in arrival order.
 
     A batch keeps, per match id, its earliest usable response, drops ids
@@ -83,7 +86,7 @@ def run_bronze_ingest(spark: SparkSession, responses_landing: str, response_sche
 # Silver participants ---------------------------------------------------------
 
 def run_silver_participants(spark: SparkSession, bronze_landing: str, bronze_schema, out_dir: str,
-                            checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                            checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Upsert participant survivors per batch; state is keyed by (gameId, puuid).
 
     The streaming aggregation keeps, per key, the greatest
@@ -122,7 +125,7 @@ def _participant_types() -> list[tuple[str, str]]:
 # Per-game survivors with retraction -----------------------------------------
 
 def run_hourly_games(spark: SparkSession, bronze_landing: str, bronze_schema, out_dir: str,
-                     checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                     checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Games and player slots per UTC hour of play, each game counted once.
 
     State per game holds its surviving copy; a newer copy retracts the old
@@ -153,7 +156,7 @@ TRAIT_DELTA = "trait_name string, games bigint, top4 bigint"
 
 
 def run_trait_top4(spark: SparkSession, bronze_landing: str, bronze_schema, out_dir: str,
-                   checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                   checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Trait top-four statistics kept current as bronze rows arrive.
 
     Per game, the state holds the surviving participant and trait rows
@@ -194,7 +197,7 @@ PENDING_SCHEMA = "match_id string, first_listed_at timestamp, listed_by bigint"
 
 
 def run_pending_match_ids(spark: SparkSession, histories_landing: str, history_schema, held_bronze: DataFrame,
-                          out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                          out_dir: str, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Listed match ids not held yet: first listing time and number of listing files.
 
     Streaming deduplication on (file, id) keeps each listing once; the

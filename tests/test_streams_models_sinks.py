@@ -45,22 +45,22 @@ def landed_bronze(spark, sf001, scratch):
 
 def test_stream_participants_equal_batch(spark, landed_bronze, scratch):
     source, landing = landed_bronze
-    got = jobs.run_silver_participants(spark, landing, source.schema, f"{scratch}/sp-out", f"{scratch}/sp-ck")
+    got = jobs.run_silver_participants(spark, landing, source.schema, f"{scratch}/sp-out", f"{scratch}/sp-ck", files_per_batch=1)
     assert _rows(got) == _rows(silver.silver_participants(source))
-    again = jobs.run_silver_participants(spark, landing, source.schema, f"{scratch}/sp-out", f"{scratch}/sp-ck")
+    again = jobs.run_silver_participants(spark, landing, source.schema, f"{scratch}/sp-out", f"{scratch}/sp-ck", files_per_batch=1)
     assert _rows(again) == _rows(got)
 
 
 def test_stream_trait_top4_equals_batch(spark, landed_bronze, scratch):
     source, landing = landed_bronze
-    got = jobs.run_trait_top4(spark, landing, source.schema, f"{scratch}/tt-out", f"{scratch}/tt-ck")
+    got = jobs.run_trait_top4(spark, landing, source.schema, f"{scratch}/tt-out", f"{scratch}/tt-ck", files_per_batch=1)
     want = gold.trait_top4_rate(silver.silver_traits(source), silver.silver_participants(source))
     assert _rows(got) == _rows(want)
 
 
 def test_stream_hourly_games_counts_each_game_once(spark, landed_bronze, scratch):
     source, landing = landed_bronze
-    got = jobs.run_hourly_games(spark, landing, source.schema, f"{scratch}/hg-out", f"{scratch}/hg-ck")
+    got = jobs.run_hourly_games(spark, landing, source.schema, f"{scratch}/hg-out", f"{scratch}/hg-ck", files_per_batch=1)
     copies = source.filter("info.gameId is not null and info.game_datetime is not null").select(
         F.col("info.gameId").alias("gameId"), "ingestion_timestamp", "source_file",
         utc_hour_of_millis(F.col("info.game_datetime")).alias("hour"),
@@ -75,7 +75,7 @@ def test_stream_bronze_ingest_loads_each_document_once(spark, sf001, scratch):
     landing = f"{scratch}/responses-landing"
     _land(spark, responses, "requested_at", landing)
     held = read_table(spark, sf001, "match_details")
-    got = jobs.run_bronze_ingest(spark, landing, responses.schema, held, f"{scratch}/bi-out", f"{scratch}/bi-ck")
+    got = jobs.run_bronze_ingest(spark, landing, responses.schema, held, f"{scratch}/bi-out", f"{scratch}/bi-ck", files_per_batch=1)
     want = collection.match_load_summary(collection.new_match_documents(responses, held))
     assert _rows(got) == _rows(want)
     assert got.groupBy("match_id").count().filter("count > 1").count() == 0
