@@ -10,8 +10,10 @@ Two signatures agree in a place with the probability of the similarity.
 
 Documents that agree in a band of places share a bucket. Rows are sorted by
 bucket and cut anywhere, so a bucket of any size spreads over many tasks,
-and who meets whom follows from the order. Every link is verified on the
-texts themselves.
+and who meets whom follows from the order. That joins most near copies;
+what then still shares a large bucket without being of one class is
+compared in full, block by block. Every link is verified on the texts
+themselves.
 """
 
 from __future__ import annotations
@@ -34,13 +36,17 @@ SIMILARITY = 0.8
 #: With 32 bands of 4 places, a pair of similarity 0.8 is missed once in twenty million.
 BANDS, BAND_PLACES = 32, 4
 PLACES = BANDS * BAND_PLACES
-#: In buckets of up to one more than NEIGHBOURS documents all meet. In larger ones each meets the first and the NEXT_FEW before it, and rounds follow.
+#: In buckets of up to one more than NEIGHBOURS documents all meet. In larger ones each meets the first and the NEXT_FEW before it, and blocks follow.
 NEIGHBOURS, NEXT_FEW = 8, 2
 PLACED = ["bucket", "place", "id", "class"]
 #: Two bits of each place tell most chance meetings from links before any text moves. With a similarity of 0.8,
 #: fewer places than this agree once in a hundred million pairs.
 SKETCH = ["low1", "low2", "high1", "high2"]
 AGREEING = 84
+#: How many texts a block holds, about, and how many shingles are multiplied at once.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 4096
+#: Similar texts have numbers of shingles within a factor of 1.25, so they are of the same or of adjacent lengths.
+LENGTH_FACTOR = 1.26
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,10 +110,10 @@ def _sign(batches):
             digest = np.zeros(n, np.uint64)
             np.add.at(digest, row, mix(shingle + np.uint64(salt)) * count.astype(np.uint64))
             digests.append(pa.array(digest.view(np.int64)))
-        some = np.bincount(row, minlength=n) > 0
+        shingles = np.bincount(row, count, n).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [part["id"], *digests, *sketch, arrow_text.ragged(bands.view(np.int64).ravel(), np.arange(n + 1) * BANDS)],
-            ["id", "bag", "bag2", *SKETCH, "bands"]).filter(pa.array(some))
+            [part["id"], *digests, pa.array(shingles), *sketch, arrow_text.ragged(bands.view(np.int64).ravel(), np.arange(n + 1) * BANDS)],
+            ["id", "bag", "bag2", "shingles", *SKETCH, "bands"]).filter(pa.array(shingles > 0))
 
 
 def _pack(batches):
@@ -152,9 +158,8 @@ def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _meet(number: int, batches):
     """Pairs of documents of different classes from rows in order of bucket and place.
 
-    In round 0 each document meets the first of its bucket, later also
-    those before it. From round 2 on, only what lies beyond the small
-    buckets is new. The rows at both ends of a task come out too, without
+    In round 0 each document meets the first of its bucket, in round 1 also
+    those before it. The rows at both ends of a task come out too, without
     a partner, as their bucket may go on in the next task.
     """
     def met(a, b):
@@ -181,7 +186,7 @@ def _meet(number: int, batches):
         if last.size:
             firsts[:, 0] = first
         at = np.arange(len(bucket)) - starts[run] + np.where(run == 0, skipped, 0)
-        fresh = (np.arange(len(bucket)) >= last.shape[1]) & ((at > NEIGHBOURS) | (number < 2))
+        fresh = np.arange(len(bucket)) >= last.shape[1]
         i = np.flatnonzero(fresh)
         i = i[_alike(rows[:, i], firsts[:, run[i]])]
         yield met(firsts[2][run[i]], ids[i])
@@ -211,6 +216,76 @@ def _meetings(banded: DataFrame, number: int) -> DataFrame:
     return met.filter("b is not null").select("a", "b").unionByName(across.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")))
 
 
+def _block(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of a block's texts as (row, hash), with a hash for each occurrence, and how many each text has."""
+    unpacker = zstandard.ZstdDecompressor()
+    texts = pa.array([unpacker.decompress(t) for t in packed.to_pylist()], pa.large_binary())
+    row, shingle, count = bags(Words(texts.cast(pa.large_string())))
+    occurrence = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(row, count), mix(np.repeat(shingle, count) + mix(occurrence.astype(np.uint64))), np.bincount(row, count, len(packed))
+
+
+def _common(a: tuple, b: tuple) -> np.ndarray:
+    """How many shingles each text of block ``a`` has in common with each of block ``b``."""
+    both, sides = np.intersect1d(a[1], b[1]), []
+    for row, shingle, sizes in (a, b):
+        at = np.searchsorted(both, shingle)
+        shared = np.flatnonzero(both[np.minimum(at, len(both) - 1)] == shingle) if len(both) else np.empty(0, int)
+        shared = shared[np.argsort(at[shared])]
+        sides.append((row[shared], at[shared], len(sizes)))
+    total = np.zeros((len(a[2]), len(b[2])))
+    for start in range(0, len(both), BLOCK_SHINGLES):
+        held = []
+        for row, at, n in sides:
+            here = slice(*np.searchsorted(at, (start, start + BLOCK_SHINGLES)))
+            held.append(np.zeros((n, min(BLOCK_SHINGLES, len(both) - start)), np.float32))
+            held[-1][row[here], at[here] - start] = 1
+        total += held[0] @ held[1].T
+    return total
+
+
+def _compare_blocks(batches):
+    """One link for each two classes that have any between the two blocks of a row."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, classes, packed = ([batch[f"{name}_{side}"][i].values for side in "ab"] for name in ("ids", "classes", "packed"))
+            a, b = map(_block, packed)
+            common = _common(a, b)
+            of_a, of_b = (c.to_numpy() for c in classes)
+            links = (common >= SIMILARITY * (a[2][:, None] + b[2] - common) - 1e-9) & (of_a[:, None] != of_b)
+            x, y = np.nonzero(links)
+            _, one = np.unique(np.stack((of_a[x], of_b[y])), axis=1, return_index=True)
+            yield pa.RecordBatch.from_arrays([ids[0].take(pa.array(x[one])), ids[1].take(pa.array(y[one]))], ["a", "b"])
+
+
+def _links_in_large_buckets(classed: DataFrame, packed: DataFrame) -> DataFrame:
+    """Links (a, b) that join all documents of different classes which share a large bucket and are similar enough.
+
+    Documents that large buckets connect form a group. It is cut into
+    blocks of about equal length, and each two blocks are compared in one
+    go, text by text. A class that fills blocks of its own is not compared
+    with itself.
+    """
+    each = classed.select("id", "class", F.explode("bands").alias("bucket"))
+    large = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("a"), F.min("class").alias("least"), F.max("class").alias("most")).filter(
+        (F.col("n") > NEIGHBOURS + 1) & (F.col("least") < F.col("most"))).select("bucket", "a")
+    groups = component_labels(each.join(large, "bucket").select("a", F.col("id").alias("b")).distinct())
+    length = F.floor(F.log("shingles") / F.log(F.lit(LENGTH_FACTOR)))
+    members = classed.join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id").select("id", "class", "group", length.alias("length")).join(packed, "id").checkpoint()
+    by_class = members.groupBy("group", "length", "class").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")).withColumn(
+        "own", F.when(F.col("n") >= BLOCK_TEXTS, F.col("class")).otherwise(-1))
+    cut = F.ceil(F.greatest(F.sum("n") / BLOCK_TEXTS, F.sum("bytes") / arrow_text.SLICE_BYTES))
+    parts = by_class.groupBy("group", "length", "own").agg(cut.alias("parts"))
+    dealt = members.join(by_class.join(parts, ["group", "length", "own"]).select("group", "length", "class", "own", "parts"), ["group", "length", "class"])
+    blocks = dealt.groupBy("group", "length", "own", F.pmod(F.xxhash64("id"), "parts").alias("part")).agg(
+        F.min("id").alias("block"), F.collect_list(F.struct("id", "class", "packed")).alias("rows")).checkpoint()
+    one, other = (blocks.select("group", *(F.col(c).alias(f"{c}_{side}") for c in ("block", "length", "own"))) for side in "ab")
+    pairs = one.join(other, "group").filter(
+        "block_a <= block_b and abs(length_a - length_b) <= 1 and (own_a <> own_b or own_a = -1)").select("block_a", "block_b")
+    side = lambda name: blocks.select(F.col("block").alias(f"block_{name}"), F.col("rows.id").alias(f"ids_{name}"), F.col("rows.class").alias(f"classes_{name}"), F.col("rows.packed").alias(f"packed_{name}"))
+    return pairs.join(side("a"), "block_a").join(side("b"), "block_b").drop("block_a", "block_b").mapInArrow(_compare_blocks, "a long, b long").checkpoint()
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """Per document id: ``doc_id``, ``class_id`` (the smallest id of its class) and ``class_size``.
 
@@ -221,29 +296,26 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     First, each document is compared with the one that comes first in most
     of its buckets, which settles nearly all. After that only documents of
-    different classes meet: all of them in small buckets, neighbours in up
-    to 32 orders in larger ones, in rounds until one finds no link.
+    different classes meet: all of them in small buckets, neighbours in
+    larger ones. What is left in larger ones is compared in full.
     """
     shared_dir(docs.sparkSession)
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = texts.mapInArrow(_sign, f"id long, bag long, bag2 long, {' long, '.join(SKETCH)} long, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_sign, f"id long, bag long, bag2 long, shingles long, {' long, '.join(SKETCH)} long, bands array<long>").checkpoint()
     first = signed.groupBy("bag", "bag2").agg(F.min("id").alias("first"))
     member = signed.select("id", "bag", "bag2").join(first, ["bag", "bag2"]).select("id", "first")
-    banded = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", *SKETCH, "bands")
+    banded = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").select("id", "shingles", *SKETCH, "bands")
     met = _meetings(banded.withColumn("class", F.col("id")), 0)
     near = met.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     banded = banded.join(near, "id", "left_semi").checkpoint()
     packed = texts.mapInArrow(_pack, "id long, size long, packed binary").join(near, "id", "left_semi").checkpoint()
     most = met.groupBy("b", "a").agg(F.count(F.lit(1)).alias("n")).groupBy("b").agg(F.max(F.struct("n", (-F.col("a")).alias("a"))).alias("most"))
-    links, number = _verified(packed, most.select((-F.col("most.a")).alias("a"), "b")), 0
-    while True:
-        number += 1
+    links = _verified(packed, most.select((-F.col("most.a")).alias("a"), "b"))
+    for more in (lambda classed: _verified(packed, _meetings(classed, 1)), lambda classed: _links_in_large_buckets(classed, packed)):
         labels = component_labels(links).checkpoint()
-        classed = banded.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", *SKETCH, "bands", F.coalesce("component", "id").alias("class"))
-        found = _verified(packed, _meetings(classed, number))
-        if found.isEmpty():
-            break
-        links = labels.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(found)
+        classed = banded.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
+        links = labels.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more(classed))
+    labels = component_labels(links).checkpoint()
     classes = member.join(labels.select(F.col("node").alias("first"), "component"), "first", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("component", "first").alias("class_id"))
     every = docs.filter("doc_id is not null").select("doc_id").distinct().join(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id")), "doc_id", "left")

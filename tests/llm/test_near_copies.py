@@ -67,3 +67,27 @@ def test_empty_table_and_missing_ids(spark):
     frame = spark.createDataFrame([(None, "a b c d e f"), (None, None)], "doc_id long, text string")
     assert near_copy_classes(frame).count() == near_copy_classes(frame.limit(0)).count() == 0
     assert without_near_copies(frame).count() == 2
+
+
+def test_every_link_of_a_large_group_counts(spark):
+    rng = random.Random(6)
+    base = [f"hot{i}" for i in range(150)]
+    texts = [" ".join(edited(rng, base, 0.032)) for _ in range(2500)]
+    # Each text as a row of occurrences of numbered shingles; none repeats within a text.
+    number, held = {}, []
+    for t in texts:
+        held.append([number.setdefault(s, len(number)) for s in bag(t)])
+    often = np.bincount(np.concatenate(held)) > 1
+    place = np.cumsum(often) - 1
+    rows = np.zeros((len(texts), often.sum()), np.float32)
+    for i, h in enumerate(held):
+        rows[i, place[[s for s in h if often[s]]]] = 1
+    common, size = rows @ rows.T, np.array([len(h) for h in held])
+    linked = common >= 0.8 * (size[:, None] + size - common) - 1e-6
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(texts))
+    while (label != (least := np.where(linked, label, len(texts)).min(axis=1))).any():
+        label = least
+    assert 300 < len(set(label)) < 2000
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copy_classes(frame).collect()} == dict(enumerate(label.tolist()))
