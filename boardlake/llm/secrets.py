@@ -62,8 +62,9 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     Positions count code points; ``end`` is exclusive, ``place`` the
     kind's number in ``KINDS``. Null and empty texts have no spans, and
     repeated rows each get theirs. Parts of one document are joined by
-    range windows over their positions: a weak identifier needs a secret
-    within ``scope_chars``, a weak secret an identifier, an endpoint both.
+    windows over their positions: a weak identifier needs a secret with at
+    most ``scope_chars`` between them, a weak secret an identifier, an
+    endpoint both.
     A weak span inside another one is left out.
     """
     text = F.coalesce("text", F.lit(""))
@@ -75,9 +76,12 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     placed = each.withColumn("end", end).select(
         "row", "doc_id", F.when(F.col("long_enough"), F.col("kind")).alias("kind"), (F.col("end") - F.col("length")).alias("start"), "end")
     has = lambda field, wanted: F.col("kind").isin([i for i, k in enumerate(KINDS) if getattr(k, field) == wanted])
-    scope = Window.partitionBy("row").orderBy("start").rangeBetween(-scope_chars, scope_chars)
+    # Both windows grow from their first row; one that shrinks towards the end would be summed up anew for each row.
+    back, ahead = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.asc("start"), F.desc("start")))
     earlier = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    near = {role: F.coalesce(F.max(has("role", role)).over(scope), F.lit(False)) for role in (IDENTIFIER, SECRET)}
+    of = lambda role, column: F.when(has("role", role), F.col(column))
+    near = {role: F.coalesce(F.max(of(role, "end")).over(back) >= F.col("start") - scope_chars, F.lit(False))
+            | F.coalesce(F.min(of(role, "start")).over(ahead) <= F.col("end") + scope_chars, F.lit(False)) for role in (IDENTIFIER, SECRET)}
     joined = placed.select(
         "*", has("weak", True).alias("weak"), near[IDENTIFIER].alias("identifier_near"), near[SECRET].alias("secret_near"),
         F.coalesce(F.max(F.when(F.col("kind").isNotNull(), F.col("end"))).over(earlier) > F.col("start"), F.lit(False)).alias("inside"))
