@@ -3,8 +3,10 @@
 The same person, number or address gets the same surrogate wherever it
 stands, in whatever notation, and different ones never share one: all
 surrogates are checked against each other and against the real data, and
-those that collide are drawn anew. They follow from a secret key, so that
-nobody else can repeat the assignment.
+those that collide are drawn anew. Given and family names are replaced
+each on their own, so a person's full and short names still belong together.
+Surrogates follow from a secret key, so that nobody else can repeat the
+assignment.
 """
 
 from __future__ import annotations
@@ -51,16 +53,23 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _entity(value: Column) -> Column:
-    """What an occurrence stands for: its kind, traits a surrogate must share, and the value without its notation."""
-    kind = reduce(lambda rest, k: F.when(value.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest), reversed(PATTERNS), F.lit("name"))
-    bare = F.regexp_replace(value, rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20", "")
+def _name_parts(value: Column) -> Column:
+    """The given name, if there are two names, and the family name behind a title."""
+    words = F.split(F.regexp_replace(value, rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20", ""), " ")
     gender = F.when(value.rlike(rf"^(?:{FEMALE_TITLES})\.?\x20"), F.lit("f")).otherwise(F.lit("m"))
     script = F.when(value.rlike(r"\p{IsCyrillic}"), F.lit("cyrillic")).otherwise(F.lit("latin"))
-    return F.struct(
-        kind.alias("kind"),
-        F.when(kind == "name", F.concat_ws(" ", script, gender, F.when(bare.contains(" "), F.lit("full")).otherwise(F.lit("last")))).otherwise(F.lit("")).alias("traits"),
-        F.when(kind == "email", F.lower(value)).when(kind == "name", bare).when(kind == "ip", value).otherwise(_digits(value)).alias("original"))
+    given = lambda j: (j == 0) & (F.size(words) > 1)
+    # Latin family names are the same for all genders.
+    return F.transform(words, lambda word, j: F.struct(
+        F.when(given(j), F.lit("given")).otherwise(F.lit("family")).alias("kind"),
+        F.when(given(j) | (script == "cyrillic"), F.concat_ws(" ", script, gender)).otherwise(script).alias("traits"), word.alias("original")))
+
+
+def _entities(value: Column) -> Column:
+    """What an occurrence stands for, a name in parts: kind, traits a surrogate must share, and the value without its notation."""
+    kind = reduce(lambda rest, k: F.when(value.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest), reversed(PATTERNS), F.lit("name"))
+    original = F.when(kind == "email", F.lower(value)).when(kind == "ip", value).otherwise(_digits(value))
+    return F.when(kind == "name", _name_parts(value)).otherwise(F.array(F.struct(kind.alias("kind"), F.lit("").alias("traits"), original.alias("original"))))
 
 
 def _syllables(digest: Column, start: int, count: int) -> Column:
@@ -81,13 +90,13 @@ def _surrogate(key: str) -> Column:
     card = F.concat(body, ((10 - total % 10) % 10).cast("string"))
     # A phone number keeps what precedes its last ten digits, the country.
     phone = F.concat(F.expr("substring(original, 1, length(original) - 10)"), number(1, 200, 800), number(5, 200, 800), F.substring(digits, 9, 4))
-    last = F.initcap(_syllables(digest, 9, 6))
-    first = reduce(lambda rest, item: F.when(F.col("traits").startswith(" ".join(item[0])), F.get(
-        F.array(*map(F.lit, item[1])), F.conv(F.substring(digest, 1, 4), 16, 10).cast("int") % len(item[1]))).otherwise(rest), FIRST_NAMES.items(), F.lit(""))
-    cyrillic = F.translate(last, LATIN + LATIN.upper(), CYRILLIC + CYRILLIC.upper())
-    ending = F.when(F.col("traits").contains(" f "), F.lit("ва")).otherwise(F.lit("в"))
-    family = F.when(F.col("traits").startswith("cyrillic"), F.concat(cyrillic, ending)).otherwise(last)
-    name = F.when(F.col("traits").endswith("full"), F.concat_ws(" ", first, family)).otherwise(family)
+    in_script = lambda word: F.when(F.col("traits").startswith("cyrillic"), F.translate(word, LATIN + LATIN.upper(), CYRILLIC + CYRILLIC.upper())).otherwise(word)
+    made_up = in_script(F.initcap(_syllables(digest, 9, 6)))
+    # The lists are short, so a given name that is drawn again is made up.
+    given = reduce(lambda rest, item: F.when((F.col("attempt") == 0) & (F.col("traits") == " ".join(item[0])), F.get(
+        F.array(*map(F.lit, item[1])), F.conv(F.substring(digest, 1, 4), 16, 10).cast("int") % len(item[1]))).otherwise(rest), FIRST_NAMES.items(), made_up)
+    ending = F.when(F.col("traits") == "cyrillic f", F.lit("ва")).when(F.col("traits") == "cyrillic m", F.lit("в")).otherwise(F.lit(""))
+    name = F.when(kind == "given", given).otherwise(F.concat(made_up, ending))
     email = F.concat(_syllables(digest, 1, 8), F.lit("."), F.substring(digits, 9, 2), F.lit("@"), _syllables(digest, 13, 6), F.lit(".example"))
     address = F.concat_ws(".", number(1, 1, 223), number(5, 0, 256), number(9, 0, 256), number(13, 1, 254))
     return F.when(kind == "email", email).when(kind == "ip", address).when(kind == "card", card).when(kind == "phone", phone).otherwise(name)
@@ -116,10 +125,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _in_notation() -> Column:
-    """The surrogate written as its occurrence is: digits take the places of digits, and titles stay."""
+    """The surrogate written as its occurrence is: digits take the places of digits, and titles stay before the first name."""
     place = lambda i: F.length(_digits(F.substr("value", F.lit(1), i + 1)))
     written = F.array_join(F.transform(F.split("value", ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substr("surrogate", place(i), F.lit(1))).otherwise(c)), "")
-    return F.when(F.col("kind").isin("card", "phone"), written).when(F.col("kind") == "name", F.concat(_title(), "surrogate")).otherwise(F.col("surrogate"))
+    return F.when(F.col("kind").isin("card", "phone"), written).when(F.col("kind").isin("given", "family") & (F.col("j") == 0), F.concat(_title(), "surrogate")).otherwise(F.col("surrogate"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -133,11 +142,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     clean = rows.filter(~F.coalesce(F.col("text").rlike(ANY), F.lit(False))).select("doc_id", F.lit(0).alias("n_entities"), "text")
     found = rows.filter(F.col("text").rlike(ANY)).select(
         "doc_id", F.xxhash64("doc_id", "text").alias("row"), F.regexp_extract_all("text", F.lit(ANY), 0).alias("found"), F.split("text", ANY, -1).alias("between"))
-    each = found.dropDuplicates(["row"]).select("row", F.posexplode("found").alias("i", "value")).select("row", "i", "value", _entity(F.col("value")).alias("e")).select("row", "i", "value", "e.*").checkpoint()
-    named = each.join(assign_surrogates(each, key), ["kind", "traits", "original"]).select("row", "i", _in_notation().alias("new"))
-    in_order = named.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("i", "new"))).alias("new"))
-    joined = F.array_join(F.zip_with("between", "new", lambda gap, new: F.concat(gap, F.coalesce(new["new"], F.lit("")))), "")
-    replaced = found.select("doc_id", "row", "between").join(in_order, "row").select("doc_id", F.size("new").alias("n_entities"), joined.alias("text"))
+    each = found.dropDuplicates(["row"]).select("row", F.posexplode("found").alias("i", "value")).select(
+        "row", "i", "value", F.posexplode(_entities(F.col("value"))).alias("j", "e")).select("row", "i", "j", "value", "e.*").checkpoint()
+    named = each.join(assign_surrogates(each, key), ["kind", "traits", "original"]).select("row", "i", "j", _in_notation().alias("new"))
+    in_order = named.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("i", "j", "new"))).alias("new"))
+    written = F.transform("new", lambda new: F.concat(F.when(new["j"] == 0, F.get("between", new["i"])).otherwise(F.lit(" ")), new["new"]))
+    joined = F.concat(F.array_join(written, ""), F.element_at("between", -1))
+    replaced = found.select("doc_id", "row", "between").join(in_order, "row").select("doc_id", (F.size("between") - 1).alias("n_entities"), joined.alias("text"))
     return clean.unionByName(replaced)
 
 

@@ -30,6 +30,14 @@ def test_same_entity_same_surrogate_in_each_notation(spark):
     assert replaced(spark, texts) == out != replaced(spark, texts, "other")
 
 
+def test_full_and_short_names_share_their_parts(spark):
+    out = replaced(spark, ["Frau Maria Huber kam. Frau Huber ging.", "Herr Huber", "Mme Maria Keller"] + [f"Mrs {n} Huber" for n in ("Ada", "Bea", "Cleo", "Dora", "Edda", "Fay", "Gail", "Hope", "Ivy")])
+    given, family = re.fullmatch(r"Frau (\w+) (\w+) kam\. Frau \2 ging\.", out[0]).groups()
+    assert out[1] == f"Herr {family}" and family != "Huber"
+    assert out[2].startswith(f"Mme {given} ") and not out[2].endswith((family, "Keller"))
+    assert len({out[i] for i in range(3, 12)} | {f"Mrs {given} {family}"}) == 10 and all(out[i].endswith(f" {family}") for i in range(3, 12))
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     # Only twenty surrogates for eight numbers, half of them real ones.
     monkeypatch.setattr(surrogates, "_surrogate", lambda key: (F.abs(F.xxhash64("original", "attempt")) % 20).cast("string"))
