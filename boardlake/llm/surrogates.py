@@ -22,13 +22,25 @@ from boardlake.sources.tables import read_table
 #: Titles before a name, by gender.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Г-жа|Госпожа"
 MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|Г-н|Господин"
-NAME = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20\p{{Lu}}[\p{{L}}'-]+(?:\x20\p{{Lu}}[\p{{L}}'-]+)?"
+#: A name without the 's of a possessive.
+WORD = r"\p{Lu}[\p{L}'-]*\p{L}(?<!'s)"
+NAME = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20{WORD}(?:\x20{WORD})?"
+#: Ten digits in groups of 3-3-4, maybe behind a country; numbers with + and a country; and French, German and Spanish ones without.
+PHONES = [
+    r"\+?(?:[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}",
+    r"\+(?=(?:[0-9][\x20./()-]{0,2}){8,15}(?![0-9]))[1-9][0-9]*+(?:[\x20./-]?\([0-9]{1,5}\)[\x20./-]?[0-9]++|[\x20./-][0-9]++)*",
+    r"0[1-9](?:[\x20.-]?[0-9]{2}){4}",
+    r"0(?=(?:[\x20/-]{0,3}[0-9]){8,11}(?![0-9]))[1-9][0-9]{1,4}(?:\x20?[/-]\x20?|\x20)[0-9]{2,8}(?:[\x20-][0-9]{2,8}){0,3}",
+    r"[6-9][0-9]{2}(?:(?:[\x20.-][0-9]{3}){2}|(?:[\x20.-][0-9]{2}){3})",
+]
+#: Country codes of one and two digits; all others have three.
+COUNTRY = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 #: What is searched for, in the order in which a text is read.
 PATTERNS = {
     "email": r"[\p{L}0-9][\p{L}0-9._%+-]*@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[3-6][0-9]{3}(?:[\x20-]?[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z])\+?(?:[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9A-Za-z])",
+    "phone": rf"(?<![0-9A-Za-z])(?:{'|'.join(PHONES)})(?![0-9A-Za-z])",
     "name": NAME,
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -65,11 +77,30 @@ def _name_parts(value: Column) -> Column:
         F.when(given(j) | (script == "cyrillic"), F.concat_ws(" ", script, gender)).otherwise(script).alias("traits"), word.alias("original")))
 
 
-def _entities(value: Column) -> Column:
+def _known_parts(value: Column, names: Column) -> Column:
+    """The parts of a name as they are in ``names``, the parts of all titled names of the text."""
+    def known(part):
+        same = F.filter(names, lambda n: n["original"] == part["original"])
+        return F.coalesce(F.get(F.filter(same, lambda n: n["kind"] == part["kind"]), F.lit(0)), F.get(same, F.lit(0)), part)
+    return F.transform(_name_parts(value), known)
+
+
+def _pattern(names: Column) -> Column:
+    """What to search for in a text: all kinds, and the names known from it where they stand without a title."""
+    one = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(F.transform(names, lambda n: n["original"])), "|"), F.lit(")"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(ANY + r"|(?<!\p{L})"), one, F.lit(r"(?:\x20"), one, F.lit(r")?(?!\p{L})"))).otherwise(F.lit(ANY))
+
+
+def _entities(value: Column, names: Column) -> Column:
     """What an occurrence stands for, a name in parts: kind, traits a surrogate must share, and the value without its notation."""
     kind = reduce(lambda rest, k: F.when(value.rlike(f"^(?:{PATTERNS[k]})$"), F.lit(k)).otherwise(rest), reversed(PATTERNS), F.lit("name"))
     original = F.when(kind == "email", F.lower(value)).when(kind == "ip", value).otherwise(_digits(value))
-    return F.when(kind == "name", _name_parts(value)).otherwise(F.array(F.struct(kind.alias("kind"), F.lit("").alias("traits"), original.alias("original"))))
+    # How many digits of a phone number stay: its country, or the 0 before an area.
+    digits = F.length(original)
+    country = F.length(F.regexp_extract(value, rf"^\+({COUNTRY})", 1))
+    stay = F.when(country > 0, country).when(original.startswith("0"), 1).otherwise(F.greatest(digits - 10, F.lit(0)))
+    traits = F.when(kind == "phone", stay.cast("string")).otherwise(F.lit(""))
+    return F.when(kind == "name", _known_parts(value, names)).otherwise(F.array(F.struct(kind.alias("kind"), traits.alias("traits"), original.alias("original"))))
 
 
 def _syllables(digest: Column, start: int, count: int) -> Column:
@@ -88,8 +119,9 @@ def _surrogate(key: str) -> Column:
     total = F.aggregate(F.sequence(F.lit(1), F.lit(15)), F.lit(0), lambda s, i: s + F.when(
         i % 2 == 1, F.lit(2) * F.substr(body, i, F.lit(1)).cast("int") - F.when(F.substr(body, i, F.lit(1)).cast("int") > 4, 9).otherwise(0)).otherwise(F.substr(body, i, F.lit(1)).cast("int")))
     card = F.concat(body, ((10 - total % 10) % 10).cast("string"))
-    # A phone number keeps what precedes its last ten digits, the country.
-    phone = F.concat(F.expr("substring(original, 1, length(original) - 10)"), number(1, 200, 800), number(5, 200, 800), F.substring(digits, 9, 4))
+    # A phone number keeps its first digits, as many as its traits say, and its length.
+    drawn = F.concat(number(1, 200, 800), number(5, 200, 800), F.substring(digits, 9, 12))
+    phone = F.substr(F.concat(F.expr("substring(original, 1, try_cast(traits AS int))"), drawn), F.lit(1), F.length(original))
     in_script = lambda word: F.when(F.col("traits").startswith("cyrillic"), F.translate(word, LATIN + LATIN.upper(), CYRILLIC + CYRILLIC.upper())).otherwise(word)
     made_up = in_script(F.initcap(_syllables(digest, 9, 6)))
     # The lists are short, so a given name that is drawn again is made up.
@@ -140,10 +172,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     shared_dir(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     clean = rows.filter(~F.coalesce(F.col("text").rlike(ANY), F.lit(False))).select("doc_id", F.lit(0).alias("n_entities"), "text")
-    found = rows.filter(F.col("text").rlike(ANY)).select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("row"), F.regexp_extract_all("text", F.lit(ANY), 0).alias("found"), F.split("text", ANY, -1).alias("between"))
-    each = found.dropDuplicates(["row"]).select("row", F.posexplode("found").alias("i", "value")).select(
-        "row", "i", "value", F.posexplode(_entities(F.col("value"))).alias("j", "e")).select("row", "i", "j", "value", "e.*").checkpoint()
+    names = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), _name_parts))
+    found = rows.filter(F.col("text").rlike(ANY)).withColumn("names", names).withColumn("pattern", _pattern(F.col("names"))).select(
+        "doc_id", F.xxhash64("doc_id", "text").alias("row"), "names", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("found"), F.split("text", F.col("pattern"), -1).alias("between"))
+    each = found.dropDuplicates(["row"]).select("row", "names", F.posexplode("found").alias("i", "value")).select(
+        "row", "i", "value", F.posexplode(_entities(F.col("value"), F.col("names"))).alias("j", "e")).select("row", "i", "j", "value", "e.*").checkpoint()
     named = each.join(assign_surrogates(each, key), ["kind", "traits", "original"]).select("row", "i", "j", _in_notation().alias("new"))
     in_order = named.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("i", "j", "new"))).alias("new"))
     written = F.transform("new", lambda new: F.concat(F.when(new["j"] == 0, F.get("between", new["i"])).otherwise(F.lit(" ")), new["new"]))

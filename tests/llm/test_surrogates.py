@@ -38,6 +38,16 @@ def test_full_and_short_names_share_their_parts(spark):
     assert len({out[i] for i in range(3, 12)} | {f"Mrs {given} {family}"}) == 10 and all(out[i].endswith(f" {family}") for i in range(3, 12))
 
 
+def test_phones_of_several_countries_and_names_without_title(spark):
+    phones = ["+34 612 345 678", "+33 6 12 34 56 78", "06 12 34 56 78", "+49 30 1234567", "030 1234567", "612 345 678", "+49 (30) 123456-78"]
+    out = replaced(spark, [f"Tel. {p}, ab 9" for p in phones] + ["Maria Huber rief an. Frau Maria Huber's Hund mag Huber, Maria und Hubertus."])
+    for i, p in enumerate(phones):
+        new = out[i][5:-6]
+        assert new != p and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", p) and new[:3] == p[:3] * (p[0] == "+") + new[:3] * (p[0] != "+")
+    given, family = out[7].split()[:2]
+    assert out[7] == f"{given} {family} rief an. Frau {given} {family}'s Hund mag {family}, {given} und Hubertus." and (given, family) != ("Maria", "Huber")
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     # Only twenty surrogates for eight numbers, half of them real ones.
     monkeypatch.setattr(surrogates, "_surrogate", lambda key: (F.abs(F.xxhash64("original", "attempt")) % 20).cast("string"))
