@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -25,19 +26,20 @@ MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|Г-н|Господин"
 #: A name without the 's of a possessive.
 WORD = r"\p{Lu}[\p{L}'-]*\p{L}(?<!'s)"
 NAME = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.?\x20{WORD}(?:\x20{WORD})?"
-#: Ten digits in groups of 3-3-4, maybe behind a country; numbers with + and a country; and French, German and Spanish ones without.
+#: Ten digits in groups of 3-3-4, maybe behind a country; numbers of up to 15 digits with + and a country; and French, German and Spanish ones without.
 PHONES = [
     r"\+?(?:[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}",
-    r"\+(?=(?:[0-9][\x20./()-]{0,2}){8,15}(?![0-9]))[1-9][0-9]*+(?:[\x20./-]?\([0-9]{1,5}\)[\x20./-]?[0-9]++|[\x20./-][0-9]++)*",
+    r"\+[1-9](?:[\x20./()-]{0,2}[0-9]){7,14}(?![0-9])",
     r"0[1-9](?:[\x20.-]?[0-9]{2}){4}",
-    r"0(?=(?:[\x20/-]{0,3}[0-9]){8,11}(?![0-9]))[1-9][0-9]{1,4}(?:\x20?[/-]\x20?|\x20)[0-9]{2,8}(?:[\x20-][0-9]{2,8}){0,3}",
+    r"0(?=[1-9][0-9]{1,4}(?:\x20?[/-]\x20?|\x20)[0-9]{2})[1-9](?:[\x20/-]{0,3}[0-9]){7,10}(?![0-9])",
     r"[6-9][0-9]{2}(?:(?:[\x20.-][0-9]{3}){2}|(?:[\x20.-][0-9]{2}){3})",
 ]
 #: Country codes of one and two digits; all others have three.
 COUNTRY = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
-#: What is searched for, in the order in which a text is read.
+#: What is searched for, in the order in which a text is read. An address has up to 64 characters before the @ and 127 labels
+#: behind it; without these bounds, long texts without spaces would take time with the square of their length.
 PATTERNS = {
-    "email": r"[\p{L}0-9][\p{L}0-9._%+-]*@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
+    "email": r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+){1,126}",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[3-6][0-9]{3}(?:[\x20-]?[0-9]{4}){3}(?![0-9])",
     "phone": rf"(?<![0-9A-Za-z])(?:{'|'.join(PHONES)})(?![0-9A-Za-z])",
@@ -120,10 +122,11 @@ def _surrogate(key: str) -> Column:
         i % 2 == 1, F.lit(2) * F.substr(body, i, F.lit(1)).cast("int") - F.when(F.substr(body, i, F.lit(1)).cast("int") > 4, 9).otherwise(0)).otherwise(F.substr(body, i, F.lit(1)).cast("int")))
     card = F.concat(body, ((10 - total % 10) % 10).cast("string"))
     # A phone number keeps its first digits, as many as its traits say, and its length.
-    drawn = F.concat(number(1, 200, 800), number(5, 200, 800), F.substring(digits, 9, 12))
+    drawn = F.concat(number(1, 200, 800), number(5, 200, 800), F.substring(digits, 9, 56))
     phone = F.substr(F.concat(F.expr("substring(original, 1, try_cast(traits AS int))"), drawn), F.lit(1), F.length(original))
     in_script = lambda word: F.when(F.col("traits").startswith("cyrillic"), F.translate(word, LATIN + LATIN.upper(), CYRILLIC + CYRILLIC.upper())).otherwise(word)
-    made_up = in_script(F.initcap(_syllables(digest, 9, 6)))
+    # Names get longer with each collision, so there is always a free one.
+    made_up = in_script(F.initcap(F.substr(_syllables(digest, 9, 24), F.lit(1), 6 + 2 * F.col("attempt"))))
     # The lists are short, so a given name that is drawn again is made up.
     given = reduce(lambda rest, item: F.when((F.col("attempt") == 0) & (F.col("traits") == " ".join(item[0])), F.get(
         F.array(*map(F.lit, item[1])), F.conv(F.substring(digest, 1, 4), 16, 10).cast("int") % len(item[1]))).otherwise(rest), FIRST_NAMES.items(), made_up)
@@ -174,7 +177,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     clean = rows.filter(~F.coalesce(F.col("text").rlike(ANY), F.lit(False))).select("doc_id", F.lit(0).alias("n_entities"), "text")
     names = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), _name_parts))
     found = rows.filter(F.col("text").rlike(ANY)).withColumn("names", names).withColumn("pattern", _pattern(F.col("names"))).select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("row"), "names", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("found"), F.split("text", F.col("pattern"), -1).alias("between"))
+        "doc_id", F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string")).alias("row"), "names", F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("found"), F.split("text", F.col("pattern"), -1).alias("between"))
     each = found.dropDuplicates(["row"]).select("row", "names", F.posexplode("found").alias("i", "value")).select(
         "row", "i", "value", F.posexplode(_entities(F.col("value"), F.col("names"))).alias("j", "e")).select("row", "i", "j", "value", "e.*").checkpoint()
     named = each.join(assign_surrogates(each, key), ["kind", "traits", "original"]).select("row", "i", "j", _in_notation().alias("new"))
@@ -186,5 +189,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace personal data in all documents; the key comes from ``SURROGATE_KEY``, which production sets."""
-    return replace_personal_data(read_table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_KEY", "boardlake"))
+    """Replace personal data in all documents.
+
+    Surrogates follow from the secret ``SURROGATE_KEY``. Without one a
+    random key is drawn, and the next run gives other surrogates.
+    """
+    return replace_personal_data(read_table(spark, tables_dir, "documents"), os.environ.get("SURROGATE_KEY") or token_hex(32))

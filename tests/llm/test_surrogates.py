@@ -1,6 +1,7 @@
 """All personal data here is made up for the tests."""
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,30 @@ def test_phones_of_several_countries_and_names_without_title(spark):
     assert out[7] == f"{given} {family} rief an. Frau {given} {family}'s Hund mag {family}, {given} und Hubertus." and (given, family) != ("Maria", "Huber")
 
 
+def test_lists_of_numbers_keep_every_digit(spark):
+    texts = ["values +12.5 13.25 14.75 15.5 16.5 17.5 18.5 19.5 20.5 21.5 end", "030 " + "12 " * 40, "+49" + " 30" * 12 + ".", "+34 612 345 678 2024 2025 2026"]
+    out = replaced(spark, texts)
+    assert [re.sub("[0-9]", "0", out[i]) for i in range(4)] == [re.sub("[0-9]", "0", t) for t in texts]
+    assert "612 345 678" not in out[3]
+
+
+def test_very_long_texts_take_no_longer_than_their_length(spark):
+    texts = ["x@" + "a." * 20_000 + "a", "a" * 1_000_000, "a." * 500_000, "Ab" * 100_000 + "@mail.example.com"]
+    started = time.monotonic()
+    out = replaced(spark, texts)
+    assert time.monotonic() - started < 60
+    assert out[1] == texts[1] and out[2] == texts[2] and not out[0].startswith("x@a") and "mail.example.com" not in out[3]
+
+
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    # Two syllables only, so that short names run out.
+    monkeypatch.setattr(surrogates, "CONSONANTS", "b" * 16)
+    monkeypatch.setattr(surrogates, "VOWELS", "ae" * 8)
+    entities = spark.createDataFrame([("family", "latin", f"Name{i}") for i in range(60)], "kind string, traits string, original string")
+    drawn = [r.surrogate for r in assign_surrogates(entities, "k").collect()]
+    assert len(set(drawn)) == 60
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     # Only twenty surrogates for eight numbers, half of them real ones.
     monkeypatch.setattr(surrogates, "_surrogate", lambda key: (F.abs(F.xxhash64("original", "attempt")) % 20).cast("string"))
