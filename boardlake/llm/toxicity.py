@@ -186,8 +186,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     every text gets a low score.
     """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # At most training_rows ids, so they go to the texts and no text moves.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
     n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     insults = learn_insults(labelled, n[1], n[0]) if len(n) == 2 else {}
     terms = tuple(sorted(insults.items()))
