@@ -98,18 +98,22 @@ def tops(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (level.filter("n = 1").select("tree", "digest") for level in levels))
 
 
-def with_paths(levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
-    """The leaves with their ``path`` and what else ``above`` (tree, path and more) holds for their tree."""
-    more, path = [c for c in above.columns if c not in ("tree", "path")], None
-    for level in reversed(levels):
-        top = level.filter("n = 1").join(above, "tree")
-        if path is not None:
-            parents = path.select("tree", F.col("at").alias("run"), F.col("path").alias("higher"), *more)
+def with_paths(levels: list[DataFrame], above: DataFrame, folder: str, arity: int) -> DataFrame:
+    """The leaves with their ``path`` and what else ``above`` (tree, path and more) holds for their tree.
+
+    All levels but the leaves are stored below ``folder``.
+    """
+    more = [c for c in above.columns if c not in ("tree", "path")]
+    for number in reversed(range(len(levels))):
+        level = levels[number]
+        found = level.filter("n = 1").join(above, "tree")
+        if number + 1 < len(levels):
             lower = level.filter("n > 1").withColumn("run", F.floor(F.col("at") / arity)).join(parents, ["tree", "run"])
-            own = F.array(F.struct("left", "right"))
-            top = top.unionByName(lower.withColumn("path", F.concat(own, "higher")).drop("run", "higher"))
-        path = top
-    return path
+            found = found.unionByName(lower.withColumn("path", F.concat(F.array(F.struct("left", "right")), "higher")).drop("run", "higher"))
+        if number:
+            found.select("tree", F.col("at").alias("run"), F.col("path").alias("higher"), *more).write.parquet(f"{folder}/{number}")
+            parents = level.sparkSession.read.parquet(f"{folder}/{number}")
+    return found
 
 
 def dataset_proofs(docs: DataFrame, keep: tuple[str, ...] = (), arity: int = ARITY) -> DataFrame:
@@ -132,8 +136,8 @@ def dataset_proofs(docs: DataFrame, keep: tuple[str, ...] = (), arity: int = ARI
     sources = tops(levels).select(F.lit("").alias("tree"), F.col("tree").alias("id"), "digest")
     source_levels = build_levels(numbered(sources, "tree", ["id"], f"{folder}/sources"), f"{folder}/source-levels", arity)
     root = tops(source_levels).select("tree", F.col("digest").alias("root"), F.array().cast("array<struct<left:string,right:string>>").alias("path"))
-    of_source = with_paths(source_levels, root, arity).select(F.col("id").alias("tree"), F.col("digest").alias("subroot"), "root", "path")
-    return with_paths(levels, of_source, arity).select(
+    of_source = with_paths(source_levels, root, f"{folder}/source-paths", arity).select(F.col("id").alias("tree"), F.col("digest").alias("subroot"), "root", "path")
+    return with_paths(levels, of_source, f"{folder}/paths", arity).select(
         F.col("id").alias("doc_id"), *(F.col(f"kept_{name}").alias(name) for name in keep), F.col("digest").alias("leaf"), "subroot", "root", "path")
 
 
