@@ -44,6 +44,11 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(body.rlike(r"^\s*\{"), F.lit(False)) & is_non_empty_json(body)
 
 
+def is_json_array(body: Column) -> Column:
+    """True when ``body`` parses as a JSON array with at least one element. Never null."""
+    return F.coalesce(body.rlike(r"^\s*\["), F.lit(False)) & is_non_empty_json(body)
+
+
 def whole_seconds_or_one(text: Column) -> Column:
     """A ``Retry-After`` value as whole seconds; 1 when absent or not whole."""
     digits = F.when(text.rlike(r"^[0-9]+$"), text.cast("bigint"))

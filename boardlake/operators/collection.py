@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from boardlake.functions.text import file_key, is_json_object, is_non_empty_json, whole_seconds_or_one
+from boardlake.functions.text import file_key, is_json_array, is_json_object, is_non_empty_json, whole_seconds_or_one
 from boardlake.operators.dedupe import keep_first
 from boardlake.sources import schemas
 
@@ -19,13 +19,15 @@ MASTERY = "champion_mastery"
 CHALLENGES = "challenges"
 TFT_LEAGUE = "tft_league"
 MATCH_DETAILS = "match_details"
+MATCH_HISTORY = "match_history"
 
-# Path templates of the keyed lookups, by route, and which base URL each uses.
+# What comes before and behind the key in the paths of the keyed lookups, by route, and which base URL each uses.
 ROUTE_PATHS = {
-    MASTERY: ("platform", "/lol/champion-mastery/v4/champion-masteries/by-puuid/"),
-    CHALLENGES: ("platform", "/lol/challenges/v1/player-data/"),
-    TFT_LEAGUE: ("platform", "/tft/league/v1/by-puuid/"),
-    MATCH_DETAILS: ("regional", "/tft/match/v1/matches/"),
+    MASTERY: ("platform", "/lol/champion-mastery/v4/champion-masteries/by-puuid/", ""),
+    CHALLENGES: ("platform", "/lol/challenges/v1/player-data/", ""),
+    TFT_LEAGUE: ("platform", "/tft/league/v1/by-puuid/", ""),
+    MATCH_DETAILS: ("regional", "/tft/match/v1/matches/", ""),
+    MATCH_HISTORY: ("regional", "/tft/match/v1/matches/by-puuid/", "/ids"),
 }
 
 # Folders of the published raw documents, by route.
@@ -34,6 +36,7 @@ RAW_FOLDERS = {
     CHALLENGES: "lol/progressed_challenges",
     TFT_LEAGUE: "tft/player_details",
     MATCH_DETAILS: "tft/match_details",
+    MATCH_HISTORY: "tft/match_history",
 }
 
 
@@ -127,11 +130,11 @@ def request_table(pending: dict[str, DataFrame], base_url: str | None, regional_
     bases = {"platform": base_url.rstrip("/"), "regional": regional_url.rstrip("/")}
     frames = []
     for route, keys in pending.items():
-        which, path = ROUTE_PATHS[route]
+        which, path, ending = ROUTE_PATHS[route]
         frames.append(
             keys.filter(F.col("key").isNotNull()).distinct().select(
                 F.lit(route).alias("route"), "key",
-                F.concat(F.lit(bases[which] + path), F.col("key")).alias("url"),
+                F.concat(F.lit(bases[which] + path), F.col("key"), F.lit(ending)).alias("url"),
             )
         )
     result = frames[0]
@@ -190,9 +193,7 @@ def history_lookup_pending(leaderboards: DataFrame, histories: DataFrame) -> Dat
 
 def champion_mastery_rows(mastery_documents: DataFrame) -> DataFrame:
     """One row per element of each stored mastery document (a JSON array)."""
-    arrays = mastery_documents.filter(
-        F.schema_of_variant(F.try_parse_json("body")).startswith("ARRAY")
-    )
+    arrays = mastery_documents.filter(is_json_array(F.col("body")))
     return arrays.select(
         "puuid", F.posexplode(F.from_json("body", schemas.MASTERY_ENTRIES)).alias("position", "e")
     ).select(
@@ -204,10 +205,6 @@ def champion_mastery_rows(mastery_documents: DataFrame) -> DataFrame:
     )
 
 
-def is_json_array(body: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("ARRAY"), F.lit(False))
-
-
 def league_entry_rows(league_documents: DataFrame) -> DataFrame:
     """One row per league entry of each stored player-league document."""
     arrays = league_documents.filter(is_json_array(F.col("body")))
@@ -264,8 +261,3 @@ def raw_documents(named: dict[str, DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         result = result.unionByName(frame)
     return result
-
-
-def upsert_documents(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace documents with equal names, add new ones, delete nothing."""
-    return incoming.unionByName(existing.join(incoming.select("name"), "name", "left_anti"))
