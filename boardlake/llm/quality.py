@@ -33,20 +33,18 @@ def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more, the first time included.
 
     Most texts repeat none, which comparing the count of distinct window
-    hashes shows. Else the windows are sorted by hash, with their places
-    in the low bits, so equal ones are neighbours; each repeated window
-    then adds the words up to the next one.
+    hashes shows. Else the windows are sorted by hash, each with its
+    place, so equal ones are neighbours; each repeated window then adds
+    the words up to the next one.
     """
     windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
                           lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
 
     def repeated(h: Column) -> Column:
-        room = F.expr("-1L") * F.pow(F.lit(2.0), F.length(F.bin(F.size(h).cast("long")))).cast("long")
-        packed = _let(room, lambda high: F.array_sort(F.transform(h, lambda x, i: x.bitwiseAND(high).bitwiseOR(i.cast("long")))))
-        places = _let(room, lambda high: _let(packed, lambda p: F.array_sort(F.filter(
+        placed = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
+        places = _let(placed, lambda p: F.array_sort(F.filter(
             F.transform(p, lambda x, i: F.when(
-                (x.bitwiseAND(high) == F.get(p, i + 1).bitwiseAND(high)) | ((i > 0) & (x.bitwiseAND(high) == F.get(p, i - 1).bitwiseAND(high))),
-                x.bitwiseAND(-1 - high))), lambda x: x.isNotNull()))))
+                (x["hash"] == F.get(p, i + 1)["hash"]) | ((i > 0) & (x["hash"] == F.get(p, i - 1)["hash"])), x["place"])), lambda x: x.isNotNull())))
         steps = lambda p: F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(3)), F.lit(3)))
         return F.aggregate(_let(places, steps), F.lit(0).cast("long"), lambda total, n: total + n)
 
@@ -175,8 +173,9 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     Those that fail at once need no rule and are left out.
     """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # At most training_rows ids, so they go to the texts and no text moves.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.struct("doc_id", "quality").alias("label"), "text")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.struct("doc_id", "quality").alias("label"), "text")
     tests = ratios()
     rows = measures(labelled, F.col("label")).filter(~fails_at_once()).select("label.*", *(c.alias(k) for k, c in tests.items())).collect()
     rows.sort(key=lambda r: r["doc_id"])
