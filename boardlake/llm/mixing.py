@@ -37,6 +37,11 @@ def count_words(text: Column) -> Column:
     return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")).cast("long")
 
 
+def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
+    given = F.create_map(*(F.lit(x) for item in weights.get(level, {"": 1.0}).items() for x in item))
+    return F.coalesce(given[F.col(level)], F.lit(1.0))
+
+
 def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], total: Column, max_epochs: int) -> DataFrame:
     """Add ``budget`` to ``leaves``, one row for each path of ``levels`` with its ``tokens``.
 
@@ -48,9 +53,8 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     nodes = leaves.withColumn("budget", total)
     for depth, level in enumerate(levels):
         path, parent = list(levels[:depth + 1]), list(levels[:depth])
-        given = F.create_map(*(F.lit(x) for item in weights.get(level, {"": 1.0}).items() for x in item))
         level_nodes = nodes.groupBy(*path).agg(F.first("budget").alias("above"), (F.sum("tokens") * max_epochs).cast("double").alias("room")).withColumn(
-            "weight", F.coalesce(given[F.col(level)], F.lit(1.0)))
+            "weight", _weight(level, weights))
         siblings = Window.partitionBy(*parent) if parent else Window.partitionBy(F.lit(0))
         order = siblings.orderBy(F.col("room") / F.col("weight"), level)
         before = F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -62,9 +66,12 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
 
 
 def mix(docs: DataFrame, tree: Mapping[str, Column] | None = None, tokens: Column | None = None, weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
-        budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+        budget_share: float | None = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its place in the tree, ``tokens`` and ``copies``, how often the mix uses it.
 
+    Without a ``budget_share``, the budget is the largest with which every
+    node of the top level reaches its weight.
+
     A document is in a pass if its first token lies within the budget, so
     a source exceeds its own by less than one document. Documents without
     tokens, null texts among them, are never used. Rows of equal id stand
@@ -74,8 +81,12 @@ def mix(docs: DataFrame, tree: Mapping[str, Column] | None = None, tokens: Colum
     levels = list(tree)
     rows = docs.select("doc_id", *(c.alias(k) for k, c in tree.items()), (tokens if tokens is not None else count_words(F.col("text"))).alias("tokens"))
     leaves = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
-    all_tokens = leaves.agg(F.sum("tokens")).first()[0] or 0
-    budgets = share_budget(leaves, levels, weights, F.lit(float(all_tokens) * budget_share), max_epochs)
+    if budget_share is None:
+        top = leaves.groupBy(levels[0]).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0").withColumn("weight", _weight(levels[0], weights))
+        budget = top.agg(F.min(F.col("tokens") / F.col("weight")) * F.sum("weight") * max_epochs).first()[0]
+    else:
+        budget = float(leaves.agg(F.sum("tokens")).first()[0] or 0) * budget_share
+    budgets = share_budget(leaves, levels, weights, F.lit(budget or 0.0), max_epochs)
     passes = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens"))).otherwise(0).cast("int")
     budgets = budgets.withColumn("passes", passes).select(*levels, "passes", (F.col("budget") - F.col("passes") * F.col("tokens")).alias("rest"))
     # The order of a pass is a hash; its first bits cut a source into parts whose sums place each part.

@@ -31,6 +31,12 @@ def test_passes_and_prefix(spark):
     assert {(r.doc_id, r.copies) for r in rows} != {(r.doc_id, r.copies) for r in mix(docs, seed=1, **options).collect()}
 
 
+def test_budget_that_lets_all_reach_their_weight(spark):
+    docs = spark.createDataFrame([(i, "w", "a" if i < 30 else "b") for i in range(200)], "doc_id long, text string, source string")
+    rows = mix(docs, tree={"source": F.col("source")}, weights={"source": {"a": 1.0, "b": 2.0}}, budget_share=None, max_epochs=1).collect()
+    assert [sum(r.copies for r in rows if r.source == s) for s in "ab"] == [30, 60]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
-    assert mix(docs).count() == mixed(docs).count() == 0
+    assert mix(docs).count() == mixed(docs).count() == mixed(docs, budget_share=None).count() == 0
