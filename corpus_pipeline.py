@@ -33,8 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their weights. No document is used twice: copies were just removed."""
-    return mixed(docs, max_epochs=1)
+    """Bring domains, languages and sources to their weights, with as many tokens as that allows.
+
+    No document is used twice: copies were just removed.
+    """
+    return mixed(docs, budget_share=None, max_epochs=1)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
