@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from boardlake.session import shared_dir
+from boardlake.session import release_shuffles, shared_dir
 
 
 def player_game_edges(participants: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         lower = hung.groupBy("node").agg(F.min("to").alias("least"))
         moved = hung.join(lower, "node").filter(F.col("to") > F.col("least")).select(F.col("to").alias("node"), F.col("least").alias("to"))
         edges = cut(moved.unionByName(lower.withColumnRenamed("least", "to")).distinct())
+    release_shuffles(links.sparkSession)
     alone = nodes.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(edges, "node", "left_anti")
     return edges.withColumnRenamed("to", "component").unionByName(alone.withColumn("component", F.col("node")))
 

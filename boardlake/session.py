@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,3 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are already written.
+
+    Spark does so once the driver has collected their plans as garbage,
+    which may be long after. Jobs of many short steps call this now and
+    then, or their files and plans pile up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
