@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardlake.operators import ladder
+from boardlake.operators import ladder, standings
 from boardlake.plans import silver
 from boardlake.sources.tables import (
     COLLECTION_JOBS, LADDER_ENTRIES, LEADERBOARDS, read_table,
@@ -36,6 +36,12 @@ def ladder_tier_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ladder.ladder_tier_placement(ladder_snapshot_entries(spark, tables_dir), participants)
 
 
+def participant_standing_at_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard standing of every participant when their game began."""
+    return standings.standings_at_games(
+        read_table(spark, tables_dir, LEADERBOARDS), silver.silver_matches(spark, tables_dir), silver.silver_participants(spark, tables_dir, ["placement"]))
+
+
 def leaderboard_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ladder.leaderboard_entries(read_table(spark, tables_dir, LEADERBOARDS))
 
