@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardlake.operators import analytics, approximate, players
+from boardlake.operators import analytics, approximate, core_sets, players, ratings
 from boardlake.plans import silver
 from boardlake.sources.tables import MATCH_HISTORIES, read_table
 
@@ -144,3 +144,12 @@ def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _Silver(spark, tables_dir)
     return players.player_name_versions(s.players("riotIdGameName"), s.matches)
+
+
+def unit_core_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _Silver(spark, tables_dir)
+    return core_sets.unit_core_sets(s.units, s.players("placement"))
+
+
+def placement_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.placement_strength_ratings(_Silver(spark, tables_dir).players("placement"))
