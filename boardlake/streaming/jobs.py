@@ -193,29 +193,33 @@ def run_trait_top4(spark: SparkSession, bronze_landing: str, bronze_schema, out_
 
 # Pending match ids -----------------------------------------------------------
 
-PENDING_SCHEMA = "match_id string, first_listed_at timestamp, listed_by bigint"
+LISTING_SCHEMA = "match_id string, source_file string, fetched_at timestamp"
 
 
 def run_pending_match_ids(spark: SparkSession, histories_landing: str, history_schema, held_bronze: DataFrame,
                           out_dir: str, checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Listed match ids not held yet: first listing time and number of listing files.
 
-    Streaming deduplication on (file, id) keeps each listing once; the
-    stateful aggregation per id emits an id the first time it appears and
-    again only when its numbers change.
+    One stream writes each id to ``out_dir/new_ids`` when it is first seen
+    and never again, for a crawler to follow. A second one logs who listed
+    it when, which the returned numbers come from.
     """
-    held = collection.held_match_ids(held_bronze)
     stream = _stream(spark, histories_landing, history_schema, files_per_batch)
     listed = (
         stream.select("source_file", "fetched_at", F.explode("match_ids").alias("match_id"))
         .filter(F.col("match_id").isNotNull())
-        .dropDuplicates(["source_file", "match_id"])
-        .join(held, "match_id", "left_anti")
+        .join(collection.held_match_ids(held_bronze), "match_id", "left_anti")
     )
-    per_id = listed.groupBy("match_id").agg(
-        F.min("fetched_at").alias("first_listed_at"), F.count(F.lit(1)).alias("listed_by")
-    )
-    log_dir = f"{out_dir}/changes"
-    _run(per_id.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, log_dir, batch_id)), checkpoint_dir)
-    return latest_by_key(read_log(spark, log_dir, PENDING_SCHEMA), ["match_id"])
+    new_ids, listings = f"{out_dir}/new_ids", f"{out_dir}/listings"
+    _run(listed.select("match_id").dropDuplicates().writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(batch, new_ids, batch_id)), f"{checkpoint_dir}/new_ids")
+    _run(listed.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(_first_listings(batch), listings, batch_id)), f"{checkpoint_dir}/listings")
+    numbers = _first_listings(read_log(spark, listings, LISTING_SCHEMA)).groupBy("match_id").agg(
+        F.min("fetched_at").alias("first_listed_at"), F.count(F.lit(1)).alias("listed_by"))
+    return read_log(spark, new_ids, "match_id string").select("match_id").join(numbers, "match_id")
+
+
+def _first_listings(listings: DataFrame) -> DataFrame:
+    """The earliest time at which each file listed each id."""
+    return listings.groupBy("match_id", "source_file").agg(F.min("fetched_at").alias("fetched_at"))

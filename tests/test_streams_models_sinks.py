@@ -81,6 +81,22 @@ def test_stream_bronze_ingest_loads_each_document_once(spark, sf001, scratch):
     assert got.groupBy("match_id").count().filter("count > 1").count() == 0
 
 
+def test_stream_pending_ids_come_once(spark, scratch):
+    # Made-up histories: file f1 was stored twice, and m1 is held already.
+    histories = [("f1", 5, ["m1", "m2", "m2"]), ("f1", 4, ["m2"]), ("f2", 6, ["m2", "m3", None]), ("f3", 7, None), ("f4", 8, ["m3", "m4"])]
+    schema = "source_file string, fetched_at long, match_ids array<string>"
+    source = spark.createDataFrame(histories, schema).withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
+    held = spark.createDataFrame([((1,), ("m1",)), (None, ("m2",))], "info struct<gameId: long>, metadata struct<match_id: string>")
+    landing, out = f"{scratch}/histories-landing", f"{scratch}/pending-out"
+    args = (spark, landing, source.schema, held, out, f"{scratch}/pending-checkpoint", 1)
+    _land(spark, source.filter("source_file <> 'f4'"), "fetched_at", landing)
+    result = lambda df: _rows(df.select("match_id", F.unix_seconds("first_listed_at"), "listed_by"))
+    assert result(jobs.run_pending_match_ids(*args)) == [("m2", 4, 2), ("m3", 6, 1)]
+    source.filter("source_file = 'f4'").write.mode("append").parquet(landing)
+    assert result(jobs.run_pending_match_ids(*args)) == [("m2", 4, 2), ("m3", 6, 2), ("m4", 8, 1)]
+    assert _rows(spark.read.parquet(f"{out}/new_ids").select("match_id")) == [("m2",), ("m3",), ("m4",)]
+
+
 def test_top4_model_meets_quality_bar(spark, data_root, scratch):
     scored, quality = models.train_and_score_top4(spark, f"{data_root}/sf0.01", f"{scratch}/model")
     assert quality["auc"] >= 0.75
