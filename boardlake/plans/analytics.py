@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardlake.operators import analytics, approximate, core_sets, players, ratings
+from boardlake.operators import adjusted, analytics, approximate, core_sets, meetings, players, ratings
 from boardlake.plans import silver
+from boardlake.session import shared_dir
 from boardlake.sources.tables import MATCH_HISTORIES, read_table
 
 
@@ -153,3 +154,14 @@ def unit_core_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def placement_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.placement_strength_ratings(_Silver(spark, tables_dir).players("placement"))
+
+
+def player_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _Silver(spark, tables_dir)
+    return meetings.head_to_head(s.players("placement"), s.matches)
+
+
+def board_adjusted_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _Silver(spark, tables_dir)
+    shared_dir(spark)
+    return adjusted.adjusted_placement(adjusted.boards_with_pieces(s.players("placement"), s.units, s.unit_items).checkpoint())

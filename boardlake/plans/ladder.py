@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boardlake.operators import ladder, standings
-from boardlake.plans import silver
+from boardlake.operators import ladder, ladder_players, standings
+from boardlake.plans import collection, silver
 from boardlake.sources.tables import (
     COLLECTION_JOBS, LADDER_ENTRIES, LEADERBOARDS, read_table,
 )
@@ -52,3 +52,16 @@ def leaderboard_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaderboard_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ladder.leaderboard_rank_changes(leaderboard_entries(spark, tables_dir))
+
+
+def lol_player_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ladder_players.player_overview(
+        ladder_snapshot_entries(spark, tables_dir), collection.champion_mastery_rows(spark, tables_dir), collection.lol_challenges_collection(spark, tables_dir))
+
+
+def ladder_overall_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ladder_players.overall_ranks(ladder_snapshot_entries(spark, tables_dir))
+
+
+def challenge_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ladder_players.challenge_benchmarks(ladder_snapshot_entries(spark, tables_dir), collection.lol_challenges_collection(spark, tables_dir))
