@@ -13,6 +13,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from boardlake.llm.token_files import count_tokens
+from boardlake.llm.tokens import vocabulary_definition
+from boardlake.session import shared_dir
 from boardlake.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
@@ -33,10 +36,6 @@ def tree_columns() -> dict[str, Column]:
             "lang": F.coalesce("lang", F.lit("unknown")), "source": source}
 
 
-def count_words(text: Column) -> Column:
-    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")).cast("long")
-
-
 def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
     given = F.create_map(*(F.lit(x) for item in weights.get(level, {"": 1.0}).items() for x in item))
     return F.coalesce(given[F.col(level)], F.lit(1.0))
@@ -69,7 +68,8 @@ def mix(docs: DataFrame, tree: Mapping[str, Column] | None = None, tokens: Colum
         budget_share: float | None = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its place in the tree, ``tokens`` and ``copies``, how often the mix uses it.
 
-    Without a ``budget_share``, the budget is the largest with which every
+    ``tokens`` says how many tokens a row has; without it, they are counted
+    with the vocabulary in ``TOKENIZER_DIR``. Without a ``budget_share``, the budget is the largest with which every
     node of the top level reaches its weight.
 
     A document is in a pass if its first token lies within the budget, so
@@ -79,7 +79,10 @@ def mix(docs: DataFrame, tree: Mapping[str, Column] | None = None, tokens: Colum
     """
     tree = dict(tree or tree_columns())
     levels = list(tree)
-    rows = docs.select("doc_id", *(c.alias(k) for k, c in tree.items()), (tokens if tokens is not None else count_words(F.col("text"))).alias("tokens"))
+    rows = docs.select("doc_id", *(c.alias(k) for k, c in tree.items()), F.col("text") if tokens is None else tokens.alias("tokens"))
+    # The counts are read several times and are small, so they are written once.
+    shared_dir(docs.sparkSession)
+    rows = (count_tokens(rows, vocabulary_definition()) if tokens is None else rows).checkpoint()
     leaves = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
     if budget_share is None:
         top = leaves.groupBy(levels[0]).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0").withColumn("weight", _weight(levels[0], weights))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from boardlake.llm import arrow_text
 from boardlake.llm.byte_pairs import WORDS, Vocabulary, gather
@@ -55,6 +56,22 @@ def _library(definition: str) -> TokenLibrary:
     return TokenLibrary(definition)
 
 
+def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
+    """``docs`` with ``tokens``, how many ids its ``text`` has, in place of the text. Null texts have none."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    kept = [c for c in docs.columns if c != "text"]
+    rows = docs.select(*kept, "text")
+    schema = StructType([*rows.schema.fields[:-1], StructField("tokens", LongType())])
+
+    def run(batches):
+        library = _library(shared.value)
+        for part in arrow_text.slices(batches, "text"):
+            counts = [len(library.encode(text)) for text in arrow_text.texts(part, "text")]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(counts, pa.int64())], [*kept, "tokens"])
+
+    return rows.mapInArrow(run, schema)
+
+
 def pack(ranks: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The ``control`` and ``data`` columns of ragged ``ranks``."""
     ranks = ranks.astype("<u4")

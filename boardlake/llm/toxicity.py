@@ -1,9 +1,10 @@
 """Score texts for toxicity with a weighted grammar of clauses.
 
-Small finite-state machines read a clause word by word: one watches for
-someone spoken to or of, one for negation, which reaches a few words far,
-one for reported speech, one for threats. Their composition says in which
-context an insult stands, and the context decides how much it counts.
+Small finite-state machines read a clause word by word, each what the one
+before it says: the first marks what a negation denies, the others watch
+for reported speech, for insults and for threats to somebody. Their
+composition says in which context an insult or a threat stands, and the
+context decides how much it counts.
 
 Insults and the weights of contexts are learned from labelled documents;
 the short lists below only hold words of grammar.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import product
 
@@ -30,7 +31,6 @@ TRAINING_ROWS = 20_000
 TOXIC_FROM = 0.3
 #: Learned insults are whole words or, marked *, the first letters of words.
 STEM_LETTERS = (4, 5, 6)
-MOST_INSULTS = 5_000
 
 #: Words of English, German, Spanish and French by their part in a clause.
 GRAMMAR = {
@@ -46,42 +46,53 @@ WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 @dataclass(frozen=True)
 class Machine:
-    """Moves from state to state as parts of a clause come in; parts that ``moves`` lacks lead to ``other``."""
+    """Moves from state to state as parts of a clause come in; parts that ``moves`` lacks lead to ``other``.
+
+    It hands each part on to the next machine, as ``says`` renames it.
+    """
 
     moves: dict[tuple[int, str], int]
-    other: dict[int, int]
+    other: dict[int, int] = field(default_factory=dict)
+    says: dict[tuple[int, str], str] = field(default_factory=dict)
 
-    def step(self, state: int, part: str) -> int:
-        return self.moves.get((state, part), self.other.get(state, state))
+    def step(self, state: int, part: str) -> tuple[int, str]:
+        return self.moves.get((state, part), self.other.get(state, state)), self.says.get((state, part), part)
 
 
-TARGET = Machine({(0, "target"): 1}, {})
-NEGATION = Machine({(s, "negation"): 3 for s in range(4)}, {3: 2, 2: 1, 1: 0})
-REPORT = Machine({(0, "report"): 1}, {})
-#: A threat (1) becomes one to somebody (2) once its target follows.
-THREAT = Machine({(0, "threat"): 1, (1, "target"): 2}, {})
-MACHINES = (TARGET, NEGATION, REPORT, THREAT)
+#: A negation reaches the next words, and denies an insult or a threat among them.
+NEGATION = Machine({(s, "negation"): 3 for s in range(4)}, {3: 2, 2: 1, 1: 0}, {(s, part): f"denied {part}" for s in (2, 3) for part in ("insult", "threat")})
+REPORT = Machine({(0, "report"): 1})
+#: An insult (1) is one to somebody (3) if the clause has a target (2), before or after it.
+INSULT = Machine({(0, "insult"): 1, (0, "denied insult"): 1, (0, "target"): 2, (1, "target"): 3, (2, "insult"): 3, (2, "denied insult"): 3})
+#: A threat (1) becomes one to somebody (2) once its target follows, a denied one (3) likewise (4).
+THREAT = Machine({(0, "threat"): 1, (3, "threat"): 1, (4, "threat"): 1, (1, "target"): 2, (0, "denied threat"): 3, (3, "target"): 4})
+MACHINES = (NEGATION, REPORT, INSULT, THREAT)
 
 
-def compose(machines: tuple[Machine, ...]) -> dict[tuple[tuple[int, ...], str], tuple[int, ...]]:
-    """One machine whose state is the states of all, as a table of the moves that can happen."""
+def compose(machines: tuple[Machine, ...]) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int, ...], str]]:
+    """One machine whose state is the states of all, as a table of the moves that can happen and what the last one says."""
     parts, start = [*GRAMMAR, "insult", "word"], (0,) * len(machines)
     table, todo, seen = {}, [start], {start}
     while todo:
         state = todo.pop()
         for part in parts:
-            table[state, part] = after = tuple(m.step(s, part) for m, s in zip(machines, state))
-            if after not in seen:
-                seen.add(after)
-                todo.append(after)
+            after, said = [], part
+            for machine, s in zip(machines, state):
+                s, said = machine.step(s, said)
+                after.append(s)
+            table[state, part] = tuple(after), said
+            if tuple(after) not in seen:
+                seen.add(tuple(after))
+                todo.append(tuple(after))
     return table
 
 
 MOVES = compose(MACHINES)
-#: What a clause may hold: an insult, targeted or not, negated or not, reported or not; and a threat to somebody.
-CONTEXTS = [*product((0, 1), repeat=3), "threat"]
+#: What a clause may hold: an insult, targeted or not, denied or not, reported or not; and a threat to somebody, denied or not, reported or not.
+INSULTS = [*product((0, 1), repeat=3)]
+CONTEXTS = [*INSULTS, *(("threat", denied, reported) for denied, reported in product((0, 1), repeat=2))]
 #: Weights of the contexts before any label is seen.
-USUAL = np.array([1 + 0.5 * t - 0.6 * n - 0.4 * r for t, n, r in CONTEXTS[:-1]] + [1.0])
+USUAL = np.array([1 + 0.5 * t - 0.6 * n - 0.4 * r for t, n, r in INSULTS] + [1 - 0.8 * n - 0.4 * r for _, n, r in CONTEXTS[len(INSULTS):]])
 THREAT_WEIGHT = 4.0
 
 
@@ -90,13 +101,14 @@ def read_clause(clause: str, weigh) -> np.ndarray:
     state, found, out = (0,) * len(MACHINES), [], np.zeros(len(CONTEXTS))
     for word in WORDS.findall(clause):
         weight = weigh(word)
-        state = MOVES[state, "insult" if weight else PART_OF.get(word, "word")]
+        state, said = MOVES[state, "insult" if weight else PART_OF.get(word, "word")]
         if weight:
-            found.append((weight, int(state[1] > 0)))
-    for weight, negated in found:
-        out[CONTEXTS.index((state[0], negated, state[2]))] += weight
-    if state[3] == 2:
-        out[-1] += THREAT_WEIGHT
+            found.append((weight, int(said == "denied insult")))
+    _, reported, insult, threat = state
+    for weight, denied in found:
+        out[CONTEXTS.index((int(insult == 3), denied, reported))] += weight
+    if threat in (2, 4):
+        out[CONTEXTS.index(("threat", int(threat == 4), reported))] += THREAT_WEIGHT
     return out
 
 
@@ -147,8 +159,8 @@ def learn_insults(labelled: DataFrame, n_toxic: int, n_clean: int) -> dict[str,
     """Words and word beginnings that mark toxic documents, weighted by log odds.
 
     A term must be so much commoner in toxic documents that chance would
-    hardly produce one such term among all. At most ``MOST_INSULTS`` stay,
-    the surest first, so the list doesn't grow with the corpus.
+    hardly produce one such term among all. ``labelled`` is a bounded
+    sample, so the list doesn't grow with the corpus.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     stems = [F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEM_LETTERS]
@@ -159,13 +171,12 @@ def learn_insults(labelled: DataFrame, n_toxic: int, n_clean: int) -> dict[str,
     weight = F.log((t + 0.5) / (n_toxic + 1)) - F.log((c + 0.5) / (n_clean + 1))
     sure = counts.select("term", weight.alias("weight"), (part(t, share) + part(c, 1 - share)).alias("evidence"))
     # Evidence of 16 (in nats) comes up by chance less than once in some million terms.
-    best = sure.filter("weight > 4 and evidence > 16").orderBy(F.desc("evidence"), "term").limit(MOST_INSULTS)
-    return {r["term"]: r["weight"] for r in best.collect()}
+    return {r["term"]: r["weight"] for r in sure.filter("weight > 4 and evidence > 16").collect()}
 
 
 def fit_contexts(found: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression of the labels on the contexts' weights, drawn towards ``USUAL``."""
-    x = np.column_stack([np.minimum(found, 20.0), np.ones(len(found))])
+    x = np.column_stack([found, np.ones(len(found))])
     prior = np.append(USUAL, math.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)) if len(toxic) else -2.0)
     pull = np.append(np.full(len(USUAL), 20.0), 0.1)
     w = prior.copy()
@@ -217,7 +228,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``score`` from 0 to 1; null and empty texts get the lowest one."""
     odds = F.lit(model.bias)
     for i, weight in enumerate(model.contexts):
-        odds = odds + F.least(F.col("found")[i], F.lit(20.0)) * weight
+        odds = odds + F.col("found")[i] * weight
     return _read(docs, model.insults, "doc_id long").select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 

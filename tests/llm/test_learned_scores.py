@@ -50,11 +50,23 @@ def test_clauses_keep_their_context():
     assert where("it was not a grobnik") == [(0, 1, 0)]
     assert where("not the best of all days grobnik") == [(0, 0, 0)]
     assert where("he said grobnik") == [(1, 0, 1)]
-    assert where("we kill you") == ["threat"] and where("we kill time") == []
+    assert where("you are not a grobnik") == [(1, 1, 0)]
+    assert where("we kill you") == [("threat", 0, 0)] and where("we kill time") == []
+    assert where("we will not kill you") == [("threat", 1, 0)]
+    assert where("he said we kill you") == [("threat", 0, 1)]
+    assert where("not kill but rather hurt you") == [("threat", 0, 0)]
+    assert where("kill you grobnik") == [(1, 0, 0), ("threat", 0, 0)]
     found = Grammar({"grob*": 2.0}).read("Agrobnik. A GROBNIK, not here: grobling! " + "filler " * 1000 + "ungrob")
     assert found[CONTEXTS.index((0, 0, 0))] == 4.0 and found.sum() == 4.0
 
 
+def test_denied_and_reported_threats_count_less(spark):
+    texts = ["we kill you", "he said we kill you", "we will not kill you", "we meet you"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score(docs, fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))).collect()}
+    assert found[0] > found[1] > found[2] > found[3]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     insults = [f"{a}{b}" for a in ("grob", "zwil", "plon") for b in ("nik", "tor", "sen")]
