@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from boardlake.functions.numeric import exact_decimal, round_mean_half_up, round_ratio_half_up
+from boardlake.functions.numeric import round_double_mean_half_up, round_mean_half_up, round_ratio_half_up
 
 PLAYER_KEY = ["gameId", "puuid"]
 
@@ -53,8 +53,7 @@ def unit_item_popularity(unit_items: DataFrame) -> DataFrame:
 
 def avg_game_length(matches: DataFrame) -> DataFrame:
     """Mean game length in minutes, rounded half up, as ``decimal(10,2)``; always one row."""
-    total = F.sum(exact_decimal(F.col("game_length")))
-    minutes = round_mean_half_up(total, F.count("game_length"), 2, divisor=60)
+    minutes = round_double_mean_half_up(F.col("game_length"), 2, divisor=60)
     return matches.agg(minutes.cast("decimal(10,2)").alias("avg_game_length"))
 
 
@@ -110,8 +109,7 @@ def item_performance(unit_items: DataFrame, participants: DataFrame) -> DataFram
 
 
 def elimination_by_level(participants: DataFrame) -> DataFrame:
-    total = F.sum(exact_decimal(F.col("time_eliminated")))
-    minutes = round_mean_half_up(total, F.count("time_eliminated"), 2, divisor=60)
+    minutes = round_double_mean_half_up(F.col("time_eliminated"), 2, divisor=60)
     return (
         participants.groupBy("level")
         .agg(F.count(F.lit(1)).alias("players"), minutes.alias("avg_elimination_minute"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from boardlake.operators import analytics, ladder
+from boardlake.operators import analytics, gold, ladder
 
 #: Made-up boards: player p wins game 1 and comes fourth in game 2.
 PLACES = [(1, "p", 1), (1, "q", 5), (2, "p", 4), (2, None, 8)]
@@ -83,3 +83,12 @@ def test_rank_changes_use_the_best_position_of_a_file(spark):
     entries = spark.createDataFrame(
         [("TOP", "p", "f1", 1, 50, 3), ("TOP", "p", "f1", 1, 60, 0), ("TOP", "p", "f2", 2, 55, 1), ("LOW", "p", "f3", 3, 9, 0), ("TOP", None, "f2", 2, 1, 5)], schema)
     assert rows(ladder.leaderboard_rank_changes(entries)) == [("TOP", "p", "f2", "f1", -5, 1)]
+
+
+def test_means_of_lengths_keep_every_digit(spark):
+    mean = lambda *lengths: gold.avg_game_length(spark.createDataFrame([(x,) for x in lengths], "game_length double")).first()[0]
+    assert str(mean(60.3)) == "1.01" and str(mean(60.2999999999)) == "1.00"
+    assert str(mean(60.3000000001, 60.2999999998)) == "1.00" and str(mean(60.3000000002, 60.2999999998, None)) == "1.01"
+    # Lengths of single precision have more than six decimals.
+    assert str(mean(2156.4619140625, 1834.5670166015625)) == "33.26"
+    assert mean(None) is None and str(mean(0.0)) == "0.00" and str(mean(59999999.4)) == "999999.99"
