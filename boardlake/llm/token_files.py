@@ -38,11 +38,14 @@ class TokenLibrary:
     """Ids as the ``tokenizers`` library gives them for a byte-level vocabulary.
 
     They come from ``tiktoken`` over the same tokens and merges, which
-    takes a fifth of the time.
+    takes a fifth of the time. ``tiktoken`` merges the lowest ids first, so
+    vocabularies whose ids don't follow the order of merges are refused.
     """
 
     def __init__(self, definition: str):
         vocabulary = Vocabulary(definition)
+        if (np.diff(vocabulary.merged) <= 0).any():
+            raise ValueError("ids don't follow the order of merges")
         plain = {vocabulary.spelling(i): i for i in range(vocabulary.size) if i not in vocabulary.special.values()}
         self.encoding = tiktoken.Encoding("corpus", pat_str=WORDS.pattern, mergeable_ranks=plain, special_tokens=vocabulary.special)
         self.size = vocabulary.size

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -47,6 +48,14 @@ def test_ids_equal_the_librarys(definition, library):
     library.encode_special_tokens = False
 
 
+def test_library_refuses_ids_out_of_merge_order(definition):
+    changed = json.loads(definition)
+    merges = changed["model"]["merges"]
+    merges[5], merges[6] = merges[6], merges[5]
+    with pytest.raises(ValueError, match="order of merges"):
+        TokenLibrary(json.dumps(changed))
+
+
 def test_packed_ids_come_back():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7, 8], np.uint32)
     offsets = np.array([0, 0, 1, 6, 9, 9])
