@@ -83,8 +83,13 @@ def silver_participants(bronze: DataFrame, fields: Sequence[str] = PARTICIPANT_F
 
 
 def _board_elements(bronze: DataFrame, array_field: str) -> DataFrame:
-    """One row per element of each participant's ``array_field`` list."""
-    players = explode_participants(bronze, ["puuid", array_field])
+    """One row per element of each participant's ``array_field`` list.
+
+    Boards are shuffled whole, by their player and game, and only then taken
+    apart: the long ids and the lineage travel once for each board, and
+    neither deduplication nor a join by player needs another shuffle.
+    """
+    players = explode_participants(bronze, ["puuid", array_field]).repartition("gameId", "puuid")
     return players.select(
         "gameId", "puuid", F.col("position").alias("player_position"),
         F.posexplode(array_field).alias("element_position", "e"), *LINEAGE,

@@ -32,6 +32,14 @@ def test_scans_read_only_used_fields(spark, sf001, job, used):
     assert schemas and read <= used
 
 
+@pytest.mark.parametrize("job, array", [(silver.silver_units, "units"), (silver.silver_unit_items, "units"), (silver.silver_traits, "traits")])
+def test_boards_are_shuffled_whole(spark, sf001, job, array):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    # The plan is written from the last step to the first.
+    assert plan.index(f"posexplode({array}#") < plan.index("Exchange")
+
+
 def test_tier_placement_by_hand(spark):
     entries = spark.createDataFrame(
         [("RANKED_SOLO_5x5", "p", "GOLD", 1), ("RANKED_SOLO_5x5", "p", "SILVER", 0), ("RANKED_SOLO_5x5", "q", "GOLD", 1), ("RANKED_SOLO_5x5", "r", "IRON", 1)],
