@@ -77,19 +77,26 @@ def silver_match_versions(bronze: DataFrame) -> DataFrame:
 
 def silver_participants(bronze: DataFrame, fields: Sequence[str] = PARTICIPANT_FIELDS) -> DataFrame:
     """tft_participants, or only some of its ``fields``: one row per (gameId, puuid); a null puuid is one row per game."""
-    rows = explode_participants(bronze, ["puuid", *fields])
-    survivors = keep_first(rows, ["gameId", "puuid"], latest_load_order(F.col("position")))
+    return _participants(explode_participants(bronze, ["puuid", *fields]), fields)
+
+
+def _participants(players: DataFrame, fields: Sequence[str] = PARTICIPANT_FIELDS) -> DataFrame:
+    survivors = keep_first(players, ["gameId", "puuid"], latest_load_order(F.col("position")))
     return survivors.select("gameId", "puuid", *fields, *LINEAGE)
 
 
-def _board_elements(bronze: DataFrame, array_field: str) -> DataFrame:
-    """One row per element of each participant's ``array_field`` list.
+def players_with_boards(bronze: DataFrame, fields: Sequence[str] = (*PARTICIPANT_FIELDS, "units", "traits")) -> DataFrame:
+    """Exploded participants, each in the partition of their (gameId, puuid).
 
     Boards are shuffled whole, by their player and game, and only then taken
     apart: the long ids and the lineage travel once for each board, and
     neither deduplication nor a join by player needs another shuffle.
     """
-    players = explode_participants(bronze, ["puuid", array_field]).repartition("gameId", "puuid")
+    return explode_participants(bronze, ["puuid", *fields]).repartition("gameId", "puuid")
+
+
+def _board_elements(players: DataFrame, array_field: str) -> DataFrame:
+    """One row per element of each participant's ``array_field`` list."""
     return players.select(
         "gameId", "puuid", F.col("position").alias("player_position"),
         F.posexplode(array_field).alias("element_position", "e"), *LINEAGE,
@@ -98,7 +105,11 @@ def _board_elements(bronze: DataFrame, array_field: str) -> DataFrame:
 
 def silver_units(bronze: DataFrame) -> DataFrame:
     """tft_units: one row per distinct character on each board; copies count once."""
-    units = _board_elements(bronze, "units").select(
+    return _units(players_with_boards(bronze, ["units"]))
+
+
+def _units(players: DataFrame) -> DataFrame:
+    units = _board_elements(players, "units").select(
         "gameId", "puuid", "player_position", "element_position",
         F.col("e.character_id").alias("character_id"),
         F.col("e.tier").alias("tier"),
@@ -116,7 +127,11 @@ def silver_unit_items(bronze: DataFrame) -> DataFrame:
     Items are pooled over every copy of a character before deduplication,
     so the items of a dropped second copy still count.
     """
-    items = _board_elements(bronze, "units").select(
+    return _unit_items(players_with_boards(bronze, ["units"]))
+
+
+def _unit_items(players: DataFrame) -> DataFrame:
+    items = _board_elements(players, "units").select(
         "gameId", "puuid",
         F.col("e.character_id").alias("character_id"),
         F.explode("e.itemNames").alias("item_name"),
@@ -128,7 +143,11 @@ def silver_unit_items(bronze: DataFrame) -> DataFrame:
 
 def silver_traits(bronze: DataFrame) -> DataFrame:
     """tft_traits: one row per listed trait per board, active or not."""
-    traits = _board_elements(bronze, "traits").select(
+    return _traits(players_with_boards(bronze, ["traits"]))
+
+
+def _traits(players: DataFrame) -> DataFrame:
+    traits = _board_elements(players, "traits").select(
         "gameId", "puuid", "player_position", "element_position",
         F.col("e.name").alias("name"),
         F.col("e.num_units").alias("num_units"),
@@ -144,6 +163,17 @@ def silver_traits(bronze: DataFrame) -> DataFrame:
     )
 
 
+def silver_tables(bronze: DataFrame, players: DataFrame) -> dict[str, DataFrame]:
+    """The five tables by name; ``players`` are the ``players_with_boards`` of ``bronze``, best persisted."""
+    return {
+        "tft_matches": silver_matches(bronze),
+        "tft_participants": _participants(players),
+        "tft_units": _units(players),
+        "tft_unit_items": _unit_items(players),
+        "tft_traits": _traits(players),
+    }
+
+
 SILVER_TABLES = {
     "tft_matches": silver_matches,
     "tft_participants": silver_participants,

@@ -21,10 +21,13 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, base_path: str,
     data and schema alike. Counts are read back from the written tables.
     """
     counts = []
-    for table, build in silver.SILVER_TABLES.items():
-        path = swap_table_files(spark, build(bronze), database, table, base_path)
+    # All tables of players come from one shuffle.
+    players = silver.players_with_boards(bronze).persist()
+    for table, rows in silver.silver_tables(bronze, players).items():
+        path = swap_table_files(spark, rows, database, table, base_path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), "row_count"))
+    players.unpersist()
     report = counts[0]
     for frame in counts[1:]:
         report = report.unionByName(frame)
@@ -57,10 +60,12 @@ def gold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     and report each aggregate's row count. Everything lies in a folder of
     this run; registered tables stay as they are."""
     base = new_run_dir(spark, "gold")
-    bronze, tables = bronze_matches(spark, tables_dir), {}
-    for name, build in silver.SILVER_TABLES.items():
-        build(bronze).write.parquet(f"{base}/silver/{name}")
-        tables[name] = spark.read.parquet(f"{base}/silver/{name}")
+    bronze = bronze_matches(spark, tables_dir)
+    players = silver.players_with_boards(bronze).persist()
+    # Persisted tables stay partitioned by player, so the aggregates join them without a shuffle.
+    tables = {name: rows.persist() for name, rows in silver.silver_tables(bronze, players).items()}
+    for name, rows in tables.items():
+        rows.write.option("compression", "zstd").parquet(f"{base}/silver/{name}")
     results = gold_tables(tables["tft_matches"], tables["tft_participants"], tables["tft_units"],
                           tables["tft_unit_items"], tables["tft_traits"])
     counts = []
@@ -69,6 +74,8 @@ def gold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         frame.write.mode("overwrite").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("aggregate"), "row_count"))
+    for rows in (*tables.values(), players):
+        rows.unpersist()
     report = counts[0]
     for frame in counts[1:]:
         report = report.unionByName(frame)

@@ -32,7 +32,8 @@ def swap_table_files(spark: SparkSession, df: DataFrame, database: str, table: s
     are left in place.
     """
     target = f"{base.rstrip('/')}/{table}-{uuid.uuid4().hex}"
-    df.write.format(fmt).mode("errorifexists").save(target)
+    # Ids and file names repeat from row to row, which zstd packs far better than the default.
+    df.write.format(fmt).option("compression", "zstd").mode("errorifexists").save(target)
     ensure_schema(spark, database)
     exists = spark.catalog.tableExists(f"{database}.{table}")
     if exists and spark.table(f"{database}.{table}").schema != spark.read.format(fmt).load(target).schema:
