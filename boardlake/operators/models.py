@@ -19,13 +19,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 PLAYER_KEY = ["gameId", "puuid"]
 
 
-def _key_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on (gameId, puuid) treating a null puuid as a value."""
-    r = right.withColumnRenamed("gameId", "__g").withColumnRenamed("puuid", "__p")
-    cond = (left["gameId"] == r["__g"]) & left["puuid"].eqNullSafe(r["__p"])
-    return left.join(r, cond, how).drop("__g", "__p")
-
-
 def board_tokens(participants: DataFrame, units: DataFrame, unit_items: DataFrame, traits: DataFrame) -> DataFrame:
     """(gameId, puuid, level, placement, tokens) for every participant."""
     unit_tokens = units.select(
@@ -37,18 +30,16 @@ def board_tokens(participants: DataFrame, units: DataFrame, unit_items: DataFram
     trait_tokens = traits.filter(F.col("name").isNotNull() & (F.col("tier_current") > 0)).select(
         *PLAYER_KEY, F.concat_ws(":", F.lit("t"), "name", F.col("tier_current").cast("string")).alias("t")
     )
-    tokens = (
-        unit_tokens.unionByName(item_tokens).unionByName(trait_tokens)
-        .filter(F.col("t").isNotNull())
-        .groupBy(*PLAYER_KEY).agg(F.collect_list("t").alias("tokens"))
-    )
-    base = participants.select(*PLAYER_KEY, "level", "placement")
-    joined = _key_join(base, tokens, "left")
-    return joined.select(
+    tokens = unit_tokens.unionByName(item_tokens).unionByName(trait_tokens).filter(F.col("t").isNotNull() & F.col("gameId").isNotNull())
+    base = participants.select(*PLAYER_KEY, F.struct("level", "placement").alias("player"))
+    # One grouping instead of a join: a null puuid is a value here.
+    boards = base.unionByName(tokens, allowMissingColumns=True).groupBy(*PLAYER_KEY).agg(
+        F.first("player", ignorenulls=True).alias("player"), F.collect_list("t").alias("tokens"))
+    return boards.filter(F.col("player").isNotNull()).select(
         *PLAYER_KEY,
-        F.coalesce(F.col("level"), F.lit(0)).cast("double").alias("level"),
-        "placement",
-        F.coalesce(F.col("tokens"), F.array().cast("array<string>")).alias("tokens"),
+        F.coalesce(F.col("player.level"), F.lit(0)).cast("double").alias("level"),
+        "player.placement",
+        "tokens",
     )
 
 

@@ -7,16 +7,20 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from boardlake.operators import models, silver
-from boardlake.session import new_run_dir, shared_dir
+from boardlake.session import new_run_dir
 from boardlake.sources.tables import bronze_matches
 
 
 def _boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All boards as tokens, saved in a folder of this run: learning reads them many times."""
+    path = new_run_dir(spark, "boards")
     bronze = bronze_matches(spark, tables_dir)
-    return models.board_tokens(
-        silver.silver_participants(bronze), silver.silver_units(bronze),
-        silver.silver_unit_items(bronze), silver.silver_traits(bronze),
-    )
+    players = silver.players_with_boards(bronze).persist()
+    tables = silver.silver_tables(bronze, players)
+    boards = models.board_tokens(tables["tft_participants"], tables["tft_units"], tables["tft_unit_items"], tables["tft_traits"])
+    boards.write.option("compression", "zstd").parquet(path)
+    players.unpersist()
+    return spark.read.parquet(path)
 
 
 def train_and_score_top4(spark: SparkSession, tables_dir: str, model_dir: str) -> tuple[DataFrame, dict]:
@@ -25,8 +29,7 @@ def train_and_score_top4(spark: SparkSession, tables_dir: str, model_dir: str) -
     Returns the scored rows and the held-out quality report (also saved
     next to the model as ``quality.json``).
     """
-    shared_dir(spark)
-    boards = _boards(spark, tables_dir).checkpoint(eager=True)
+    boards = _boards(spark, tables_dir)
     model = models.train_top4_model(boards)
     model.write().overwrite().save(f"{model_dir}/model")
     scored = models.score_held_out(model, boards).cache()
