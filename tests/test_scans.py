@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardlake.operators.ladder import ladder_tier_placement
-from boardlake.plans import analytics, bronze, collection, gold, silver
+from boardlake.operators.silver import players_with_boards, silver_tables
+from boardlake.plans import analytics, bronze, collection, gold, models, silver
+from boardlake.sources.tables import bronze_matches
 
 
 @pytest.mark.parametrize("job, used", [
@@ -40,6 +42,20 @@ def test_boards_are_shuffled_whole(spark, sf001, job, array):
     assert plan.index(f"posexplode({array}#") < plan.index("Exchange")
 
 
+def test_tables_of_players_share_one_shuffle(spark, sf001):
+    matches = bronze_matches(spark, sf001)
+    tables = silver_tables(matches, players_with_boards(matches))
+    for name in ("tft_participants", "tft_units", "tft_unit_items", "tft_traits"):
+        plan = tables[name]._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_learning_reads_saved_boards(spark, sf001):
+    boards = models._boards(spark, sf001)
+    assert "Exchange" not in boards._jdf.queryExecution().executedPlan().toString()
+    assert boards.count() == silver.silver_participants(spark, sf001).count()
+
+
 def test_tier_placement_by_hand(spark):
     entries = spark.createDataFrame(
         [("RANKED_SOLO_5x5", "p", "GOLD", 1), ("RANKED_SOLO_5x5", "p", "SILVER", 0), ("RANKED_SOLO_5x5", "q", "GOLD", 1), ("RANKED_SOLO_5x5", "r", "IRON", 1)],
