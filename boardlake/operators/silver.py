@@ -13,6 +13,7 @@ columns and not whole participant structs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
@@ -26,6 +27,10 @@ PARTICIPANT_FIELDS = [
     "riotIdGameName", "time_eliminated", "total_damage_to_players",
 ]
 
+#: Match documents whose boards share a partition. Taken apart, boards are many times larger than when they are shuffled,
+#: so partitions follow the number of documents: a task sorts no more rows in a large lake than in a small one.
+DOCUMENTS_PER_PARTITION = 4000
+
 
 def explode_participants(bronze: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per participant element of every bronze row.
@@ -77,7 +82,7 @@ def silver_match_versions(bronze: DataFrame) -> DataFrame:
 
 def silver_participants(bronze: DataFrame, fields: Sequence[str] = PARTICIPANT_FIELDS) -> DataFrame:
     """tft_participants, or only some of its ``fields``: one row per (gameId, puuid); a null puuid is one row per game."""
-    return _participants(explode_participants(bronze, ["puuid", *fields]), fields)
+    return _participants(players_with_boards(bronze, fields), fields)
 
 
 def _participants(players: DataFrame, fields: Sequence[str] = PARTICIPANT_FIELDS) -> DataFrame:
@@ -90,14 +95,17 @@ def players_with_boards(bronze: DataFrame, fields: Sequence[str] = (*PARTICIPANT
 
     Boards are shuffled whole, by their player and game, and only then taken
     apart: the long ids and the lineage travel once for each board, and
-    neither deduplication nor a join by player needs another shuffle.
+    neither deduplication nor a join by player needs another shuffle. The
+    documents are counted first, as partitions grow with them.
     """
-    return explode_participants(bronze, ["puuid", *fields]).repartition("gameId", "puuid")
+    partitions = max(bronze.sparkSession.sparkContext.defaultParallelism, math.ceil(bronze.count() / DOCUMENTS_PER_PARTITION))
+    return explode_participants(bronze, ["puuid", *fields]).repartition(partitions, "gameId", "puuid")
 
 
-def _board_elements(players: DataFrame, array_field: str) -> DataFrame:
-    """One row per element of each participant's ``array_field`` list."""
-    return players.select(
+def _board_elements(players: DataFrame, array_field: str, fields: Sequence[str]) -> DataFrame:
+    """One row per element of each participant's ``array_field`` list, with these ``fields``; no others are shuffled."""
+    elements = F.arrays_zip(*[F.col(f"{array_field}.{f}").alias(f) for f in fields])
+    return players.select("gameId", "puuid", "position", elements.alias(array_field), *LINEAGE).select(
         "gameId", "puuid", F.col("position").alias("player_position"),
         F.posexplode(array_field).alias("element_position", "e"), *LINEAGE,
     )
@@ -109,7 +117,7 @@ def silver_units(bronze: DataFrame) -> DataFrame:
 
 
 def _units(players: DataFrame) -> DataFrame:
-    units = _board_elements(players, "units").select(
+    units = _board_elements(players, "units", ["character_id", "tier", "rarity"]).select(
         "gameId", "puuid", "player_position", "element_position",
         F.col("e.character_id").alias("character_id"),
         F.col("e.tier").alias("tier"),
@@ -131,7 +139,7 @@ def silver_unit_items(bronze: DataFrame) -> DataFrame:
 
 
 def _unit_items(players: DataFrame) -> DataFrame:
-    items = _board_elements(players, "units").select(
+    items = _board_elements(players, "units", ["character_id", "itemNames"]).select(
         "gameId", "puuid",
         F.col("e.character_id").alias("character_id"),
         F.explode("e.itemNames").alias("item_name"),
@@ -147,7 +155,7 @@ def silver_traits(bronze: DataFrame) -> DataFrame:
 
 
 def _traits(players: DataFrame) -> DataFrame:
-    traits = _board_elements(players, "traits").select(
+    traits = _board_elements(players, "traits", ["name", "num_units", "style", "tier_current", "tier_total"]).select(
         "gameId", "puuid", "player_position", "element_position",
         F.col("e.name").alias("name"),
         F.col("e.num_units").alias("num_units"),
@@ -164,7 +172,7 @@ def _traits(players: DataFrame) -> DataFrame:
 
 
 def silver_tables(bronze: DataFrame, players: DataFrame) -> dict[str, DataFrame]:
-    """The five tables by name; ``players`` are the ``players_with_boards`` of ``bronze``, best persisted."""
+    """The five tables by name; ``players`` are the ``players_with_boards`` of ``bronze``."""
     return {
         "tft_matches": silver_matches(bronze),
         "tft_participants": _participants(players),

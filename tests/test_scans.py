@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardlake.operators.ladder import ladder_tier_placement
+from boardlake.operators import silver as silver_operators
 from boardlake.operators.silver import players_with_boards, silver_tables
 from boardlake.plans import analytics, bronze, collection, gold, models, silver
 from boardlake.sources.tables import bronze_matches
@@ -47,7 +48,20 @@ def test_tables_of_players_share_one_shuffle(spark, sf001):
     tables = silver_tables(matches, players_with_boards(matches))
     for name in ("tft_participants", "tft_units", "tft_unit_items", "tft_traits"):
         plan = tables[name]._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("Exchange") == plan.count("REPARTITION_BY_COL") == 1
+        assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+
+
+@pytest.mark.parametrize("job", [
+    silver.silver_units, silver.silver_unit_items, silver.silver_traits, gold.trait_popularity, gold.trait_win_rate, gold.trait_size_placement,
+    gold.item_performance, analytics.trait_tier_performance, analytics.trait_pair_cooccurrence, analytics.player_trait_preference,
+    analytics.unit_star_performance, analytics.item_build_performance, analytics.approx_unit_reach,
+])
+def test_partitions_of_boards_grow_with_documents(spark, sf001, job, monkeypatch):
+    documents = bronze_matches(spark, sf001).count()
+    monkeypatch.setattr(silver_operators, "DOCUMENTS_PER_PARTITION", 1)
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(gameId#\w+, puuid#\w+, (\d+)\)", plan)
+    assert dealt and set(dealt) == {str(documents)}
 
 
 def test_learning_reads_saved_boards(spark, sf001):
