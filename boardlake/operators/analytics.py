@@ -172,7 +172,9 @@ def daily_trait_trend(traits: DataFrame, participants: DataFrame, matches: DataF
     days = matches.filter(F.col("game_datetime").isNotNull()).select(
         "gameId", utc_day_of_millis(F.col("game_datetime")).alias("day")
     )
-    rows = with_placement(traits.filter(F.col("name").isNotNull()), participants).join(days, "gameId", "inner")
+    # Days meet the players first: a board has one player and many traits.
+    players = participants.select(*PLAYER_KEY, "placement").join(days, "gameId", "inner")
+    rows = traits.filter(F.col("name").isNotNull()).join(players, PLAYER_KEY, "inner")
     return rows.groupBy("day", F.col("name").alias("trait_name")).agg(
         F.count(F.lit(1)).alias("games"), count_where(_top4()).alias("top4_count")
     ).withColumn("top4_rate", F.col("top4_count") / F.col("games"))
@@ -188,7 +190,8 @@ def patch_of_version(version: Column) -> Column:
 
 def patch_unit_performance(units: DataFrame, participants: DataFrame, versions: DataFrame) -> DataFrame:
     patches = versions.select("gameId", patch_of_version(F.col("game_version")).alias("patch"))
-    rows = with_placement(units, participants).join(patches, "gameId", "inner")
+    players = participants.select(*PLAYER_KEY, "placement").join(patches, "gameId", "inner")
+    rows = units.join(players, PLAYER_KEY, "inner")
     return rows.groupBy("patch", "character_id").agg(
         F.count(F.lit(1)).alias("boards"), F.avg("placement").alias("avg_placement")
     )

@@ -54,7 +54,7 @@ def test_tables_of_players_share_one_shuffle(spark, sf001):
 @pytest.mark.parametrize("job", [
     silver.silver_units, silver.silver_unit_items, silver.silver_traits, gold.trait_popularity, gold.trait_win_rate, gold.trait_size_placement,
     gold.item_performance, analytics.trait_tier_performance, analytics.trait_pair_cooccurrence, analytics.player_trait_preference,
-    analytics.unit_star_performance, analytics.item_build_performance, analytics.approx_unit_reach,
+    analytics.unit_star_performance, analytics.item_build_performance, analytics.approx_unit_reach, analytics.daily_trait_trend,
 ])
 def test_partitions_of_boards_grow_with_documents(spark, sf001, job, monkeypatch):
     documents = bronze_matches(spark, sf001).count()
