@@ -15,11 +15,9 @@ def _boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All boards as tokens, saved in a folder of this run: learning reads them many times."""
     path = new_run_dir(spark, "boards")
     bronze = bronze_matches(spark, tables_dir)
-    players = silver.players_with_boards(bronze).persist()
-    tables = silver.silver_tables(bronze, players)
+    tables = silver.silver_tables(bronze, silver.players_with_boards(bronze))
     boards = models.board_tokens(tables["tft_participants"], tables["tft_units"], tables["tft_unit_items"], tables["tft_traits"])
     boards.write.option("compression", "zstd").parquet(path)
-    players.unpersist()
     return spark.read.parquet(path)
 
 

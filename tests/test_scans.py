@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from boardlake.operators.ladder import ladder_tier_placement
 from boardlake.operators import silver as silver_operators
@@ -64,6 +65,14 @@ def test_partitions_of_boards_grow_with_documents(spark, sf001, job, monkeypatch
     assert dealt and set(dealt) == {str(documents)}
 
 
+def test_tables_are_built_without_keeping_all_boards(spark, sf001, monkeypatch):
+    def refuse(self, *args):
+        raise AssertionError("kept")
+
+    monkeypatch.setattr(DataFrame, "persist", refuse)
+    assert models._boards(spark, sf001).count() > 0
+
+
 def test_learning_reads_saved_boards(spark, sf001):
     boards = models._boards(spark, sf001)
     assert "Exchange" not in boards._jdf.queryExecution().executedPlan().toString()
