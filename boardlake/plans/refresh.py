@@ -21,13 +21,11 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, base_path: str,
     data and schema alike. Counts are read back from the written tables.
     """
     counts = []
-    # All tables of players come from one shuffle.
-    players = silver.players_with_boards(bronze).persist()
-    for table, rows in silver.silver_tables(bronze, players).items():
+    # Each table shuffles only its own columns: all boards, kept for all tables, would take far more room.
+    for table, rows in silver.silver_tables(bronze, silver.players_with_boards(bronze)).items():
         path = swap_table_files(spark, rows, database, table, base_path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(table).alias("table_name"), "row_count"))
-    players.unpersist()
     report = counts[0]
     for frame in counts[1:]:
         report = report.unionByName(frame)

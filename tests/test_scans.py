@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from boardlake.operators.ladder import ladder_tier_placement
 from boardlake.operators import silver as silver_operators
 from boardlake.operators.silver import players_with_boards, silver_tables
-from boardlake.plans import analytics, bronze, collection, gold, models, silver
+from boardlake.plans import analytics, bronze, collection, gold, models, refresh, silver
 from boardlake.sources.tables import bronze_matches
 
 
@@ -65,12 +65,13 @@ def test_partitions_of_boards_grow_with_documents(spark, sf001, job, monkeypatch
     assert dealt and set(dealt) == {str(documents)}
 
 
-def test_tables_are_built_without_keeping_all_boards(spark, sf001, monkeypatch):
+def test_tables_are_built_without_keeping_all_boards(spark, sf001, monkeypatch, scratch):
     def refuse(self, *args):
         raise AssertionError("kept")
 
     monkeypatch.setattr(DataFrame, "persist", refuse)
     assert models._boards(spark, sf001).count() > 0
+    assert refresh.refresh_silver(spark, bronze_matches(spark, sf001), f"{scratch}/silver-unkept", "test_unkept").count() == 5
 
 
 def test_learning_reads_saved_boards(spark, sf001):
