@@ -53,27 +53,38 @@ def gold_tables(matches: DataFrame, participants: DataFrame, units: DataFrame, u
     }
 
 
+#: The aggregates of each silver table. Those of boards also read the participants, which come first.
+AGGREGATES = {
+    "tft_participants": ["elimination_by_level"],
+    "tft_matches": ["avg_game_length"],
+    "tft_units": ["unit_popularity", "unit_performance"],
+    "tft_unit_items": ["unit_item_popularity", "item_performance"],
+    "tft_traits": ["trait_popularity", "trait_size_placement", "trait_top4_rate", "trait_win_rate"],
+}
+
+
 def gold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver once, compute the ten gold aggregates from it, write them,
     and report each aggregate's row count. Everything lies in a folder of
     this run; registered tables stay as they are."""
     base = new_run_dir(spark, "gold")
     bronze = bronze_matches(spark, tables_dir)
-    players = silver.players_with_boards(bronze).persist()
     # Persisted tables stay partitioned by player, so the aggregates join them without a shuffle.
-    tables = {name: rows.persist() for name, rows in silver.silver_tables(bronze, players).items()}
-    for name, rows in tables.items():
-        rows.write.option("compression", "zstd").parquet(f"{base}/silver/{name}")
+    tables = {name: rows.persist() for name, rows in silver.silver_tables(bronze, silver.players_with_boards(bronze)).items()}
     results = gold_tables(tables["tft_matches"], tables["tft_participants"], tables["tft_units"],
                           tables["tft_unit_items"], tables["tft_traits"])
     counts = []
-    for name, frame in results.items():
-        path = f"{base}/gold/{name}"
-        frame.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("aggregate"), "row_count"))
-    for rows in (*tables.values(), players):
-        rows.unpersist()
+    for table, names in AGGREGATES.items():
+        tables[table].write.option("compression", "zstd").parquet(f"{base}/silver/{table}")
+        for name in names:
+            path = f"{base}/gold/{name}"
+            results[name].write.mode("overwrite").parquet(path)
+            counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                          .select(F.lit(name).alias("aggregate"), "row_count"))
+        # No more than the participants and one other table are held at a time.
+        if table != "tft_participants":
+            tables[table].unpersist()
+    tables["tft_participants"].unpersist()
     report = counts[0]
     for frame in counts[1:]:
         report = report.unionByName(frame)

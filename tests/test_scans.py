@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter, functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from boardlake.operators.ladder import ladder_tier_placement
@@ -74,6 +74,27 @@ def test_tables_are_built_without_keeping_all_boards(spark, sf001, monkeypatch,
     assert refresh.refresh_silver(spark, bronze_matches(spark, sf001), f"{scratch}/silver-unkept", "test_unkept").count() == 5
 
 
+def test_report_holds_two_tables_at_most(spark, sf001, monkeypatch):
+    held, most = set(), []
+    write, unpersist = DataFrameWriter.parquet, DataFrame.unpersist
+
+    def written(self, path, *args, **options):
+        if "/silver/" in path:
+            held.add(path.rsplit("/", 1)[-1])
+            most.append(len(held))
+        return write(self, path, *args, **options)
+
+    def released(self, *args):
+        held.discard({"endOfGameResult": "tft_matches", "rarity": "tft_units", "item_name": "tft_unit_items", "style": "tft_traits"}.get(
+            next((c for c in self.columns if c in ("endOfGameResult", "rarity", "item_name", "style")), ""), "tft_participants"))
+        return unpersist(self, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    monkeypatch.setattr(DataFrame, "unpersist", released)
+    assert refresh.gold_report(spark, sf001).count() == 10
+    assert max(most) == 2 and len(most) == 5 and not held
+
+
 def test_learning_reads_saved_boards(spark, sf001):
     boards = models._boards(spark, sf001)
     assert "Exchange" not in boards._jdf.queryExecution().executedPlan().toString()
