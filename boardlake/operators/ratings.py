@@ -41,16 +41,16 @@ def rated_rows(participants: DataFrame) -> DataFrame:
 
 
 def _expected_wins(rows: DataFrame, strengths: DataFrame) -> DataFrame:
-    """(puuid, expected): the wins that the ``strengths`` promise over all games."""
-    games = rows.select("gameId", "puuid").join(strengths.select("puuid", "strength"), "puuid").groupBy("gameId").agg(
-        F.collect_list(F.struct("puuid", "strength")).alias("players"))
+    """(id, expected): the wins that the ``strengths`` promise over all games."""
+    games = rows.join(strengths.select("id", "strength"), "id").groupBy("gameId").agg(
+        F.collect_list(F.struct("id", "strength")).alias("players"))
     player = games.select("players", F.explode("players").alias("player"))
 
     def chances(total: Column, other: Column) -> Column:
         return total + 1 / (1 + F.exp(other["strength"] - F.col("player.strength")))
 
     # The sum meets the player, too, at even odds.
-    return player.select("player.puuid", (F.aggregate("players", F.lit(-0.5), chances)).alias("expected")).groupBy("puuid").agg(
+    return player.select("player.id", (F.aggregate("players", F.lit(-0.5), chances)).alias("expected")).groupBy("id").agg(
         F.sum("expected").alias("expected"))
 
 
@@ -74,17 +74,19 @@ def placement_strength_ratings(participants: DataFrame, tolerance: float = TOLER
     shared_dir(spark)
     rows = rated_rows(participants).checkpoint()
     players = rows.groupBy("puuid").agg(
-        F.sum("wins").alias("wins"), F.sum("meetings").alias("meetings"), F.count(F.lit(1)).alias("games_rated"))
+        F.sum("wins").alias("wins"), F.sum("meetings").alias("meetings"), F.count(F.lit(1)).alias("games_rated")).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    # Every step shuffles all games: numbers take a fraction of the room of the players' long names.
+    rows = rows.select("gameId", "puuid").join(players.select("puuid", "id"), "puuid").select("gameId", "id").checkpoint()
     # In a game of k players no curve is steeper than k / 4.
     state = players.select(
-        "puuid", "wins", "games_rated", (1 + (F.col("meetings") + F.col("games_rated")) / 4).alias("curve"),
+        "id", "wins", (1 + (F.col("meetings") + F.col("games_rated")) / 4).alias("curve"),
         F.lit(0.0).alias("strength"), F.expr("cast(array() as array<struct<strength: double, move: double>>)").alias("trail"),
     ).checkpoint()
     length, least = 0, math.inf
     while True:
         slope = F.col("wins") - F.coalesce("expected", F.lit(0.0)) - F.col("strength")
         step = F.array(F.struct("strength", (F.col("slope") / F.col("curve")).alias("move")))
-        state = state.join(_expected_wins(rows, state), "puuid", "left").withColumn("slope", slope).drop("expected").withColumn(
+        state = state.join(_expected_wins(rows, state), "id", "left").withColumn("slope", slope).drop("expected").withColumn(
             "trail", F.concat("trail", step)).checkpoint()
         length += 1
         move = [F.col("trail")[i]["move"] for i in range(length)]
@@ -98,8 +100,8 @@ def placement_strength_ratings(participants: DataFrame, tolerance: float = TOLER
         else:
             weights, kept = np.eye(length)[-2], 0
         mixed = sum(float(w) * (F.col("trail")[i]["strength"] + F.col("trail")[i]["move"]) for i, w in enumerate(weights))
-        state = state.select("puuid", "wins", "games_rated", "curve", mixed.alias("strength"),
+        state = state.select("id", "wins", "curve", mixed.alias("strength"),
                              F.slice("trail", length - kept + 1, kept).alias("trail"))
         length = kept
     release_shuffles(spark)
-    return state.select("puuid", (AVERAGE_RATING + POINTS * (F.col("strength") - F.lit(mean))).alias("rating"), "games_rated")
+    return state.join(players.select("id", "puuid", "games_rated"), "id").select("puuid", (AVERAGE_RATING + POINTS * (F.col("strength") - F.lit(mean))).alias("rating"), "games_rated")

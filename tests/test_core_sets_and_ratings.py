@@ -104,3 +104,16 @@ def test_ratings_with_ties_nulls_and_a_long_chain(spark):
 
 def test_no_games_have_no_ratings(spark):
     assert ratings.placement_strength_ratings(spark.createDataFrame([], PLACES)).collect() == []
+
+
+def test_steps_shuffle_numbers_instead_of_names(spark, monkeypatch):
+    step, types = ratings._expected_wins, []
+
+    def watched(rows, strengths):
+        types.extend(kind for frame in (rows, strengths) for _, kind in frame.dtypes)
+        return step(rows, strengths)
+
+    monkeypatch.setattr(ratings, "_expected_wins", watched)
+    rows = [(1, "a", 1), (1, "b", 2), (2, "a", 2), (2, "c", 1)]
+    check_ratings(ratings.placement_strength_ratings(spark.createDataFrame(rows, PLACES)), rows)
+    assert types and "string" not in types
