@@ -96,10 +96,14 @@ def players_with_boards(bronze: DataFrame, fields: Sequence[str] = (*PARTICIPANT
     Boards are shuffled whole, by their player and game, and only then taken
     apart: the long ids and the lineage travel once for each board, and
     neither deduplication nor a join by player needs another shuffle. The
-    documents are counted first, as partitions grow with them.
+    documents are counted first: where the session's number of partitions is
+    too small for them, there are more.
     """
-    partitions = max(bronze.sparkSession.sparkContext.defaultParallelism, math.ceil(bronze.count() / DOCUMENTS_PER_PARTITION))
-    return explode_participants(bronze, ["puuid", *fields]).repartition(partitions, "gameId", "puuid")
+    players = explode_participants(bronze, ["puuid", *fields])
+    needed = math.ceil(bronze.count() / DOCUMENTS_PER_PARTITION)
+    if needed <= int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return players.repartition("gameId", "puuid")
+    return players.repartition(needed, "gameId", "puuid")
 
 
 def _board_elements(players: DataFrame, array_field: str, fields: Sequence[str]) -> DataFrame:
