@@ -7,15 +7,12 @@ to the workers by value, so executors need nothing installed.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 
 HOURLY_STATE = "ts timestamp, file string, hour timestamp, players bigint"
 HOURLY_DELTA = "hour timestamp, games bigint, players bigint"
-TRAIT_STATE = "rows string"
-TRAIT_DELTA = "trait_name string, games bigint, top4 bigint"
 
 
 def copy_order(frame: pd.DataFrame) -> pd.DataFrame:
@@ -36,49 +33,3 @@ def hourly_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     else:
         yield pd.DataFrame({"hour": [best["hour"]], "games": [1], "players": [best["players"]]})
     state.update((best["ts"], best["file"], best["hour"], int(best["players"])))
-
-
-def game_trait_counts(players: dict, traits: dict) -> dict:
-    counts: dict = {}
-    for (puuid, name), _ in traits.items():
-        if puuid is None or (puuid not in players):
-            continue
-        placement = players[puuid][-1]
-        top4 = 1 if placement is not None and placement <= 4 else 0
-        games, tops = counts.get(name, (0, 0))
-        counts[name] = (games + 1, tops + top4)
-    return counts
-
-
-def trait_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        saved = json.loads(state.get[0])
-        players = {k: tuple(v) for k, v in saved["p"]}
-        traits = {tuple(k): tuple(v) for k, v in saved["t"]}
-    else:
-        players, traits = {}, {}
-    before = game_trait_counts(players, traits)
-    for r in rows.itertuples(index=False):
-        rank = (int(pd.Timestamp(r.ts).value), r.file, -int(r.ppos))
-        placement = None if pd.isna(r.placement) else int(r.placement)
-        if r.kind == "p":
-            if r.puuid not in players or rank > tuple(players[r.puuid][:3]):
-                players[r.puuid] = (*rank, placement)
-        else:
-            trait_key = (r.puuid, None if pd.isna(r.name) else r.name)
-            trait_rank = (*rank, -int(r.tpos))
-            if trait_key not in traits or trait_rank > traits[trait_key]:
-                traits[trait_key] = trait_rank
-    after = game_trait_counts(players, traits)
-    names = set(before) | set(after)
-    out = []
-    for name in names:
-        g0, t0 = before.get(name, (0, 0))
-        g1, t1 = after.get(name, (0, 0))
-        if (g0, t0) != (g1, t1):
-            out.append((name, g1 - g0, t1 - t0))
-    state.update((json.dumps({"p": [[k, list(v)] for k, v in players.items()],
-                              "t": [[list(k), list(v)] for k, v in traits.items()]}),))
-    if out:
-        yield pd.DataFrame(out, columns=["trait_name", "games", "top4"])

@@ -58,6 +58,27 @@ def test_stream_trait_top4_equals_batch(spark, landed_bronze, scratch):
     assert _rows(got) == _rows(want)
 
 
+def test_stream_trait_changes_are_summed_by_batch(spark, scratch):
+    # Made-up games: game 1 is loaded again with another winner and one more trait, then in an older copy.
+    board = lambda puuid, placement, *names: (puuid, placement, [(n,) for n in names])
+    loads = [(1, 5, [board("p", 1, "A", "B", None), board("q", 8, "A")]), (2, 5, [board("p", 2, "A"), board(None, 1, "A")]),
+             (1, 6, [board("p", 7, "A", "C"), board("q", 1, "A")]), (1, 4, [board("p", 1, "A")])]
+    schema = "info struct<gameId: long, participants: array<struct<puuid: string, placement: long, traits: array<struct<name: string>>>>>, at long"
+    source = spark.createDataFrame([((game, players), at) for game, at, players in loads], schema).select(
+        "info", F.timestamp_seconds("at").alias("ingestion_timestamp"), F.lit("f").alias("source_file"))
+    landing, out = f"{scratch}/made-up-landing", f"{scratch}/made-up-out"
+    run = lambda: jobs.run_trait_top4(spark, landing, source.schema, out, f"{scratch}/made-up-checkpoint")
+    changes = lambda: {(r.batch_id, r.trait_name): (r.games, r.top4) for r in spark.read.parquet(f"{out}/deltas").collect()}
+    source.filter("unix_seconds(ingestion_timestamp) = 5").coalesce(1).write.parquet(landing)
+    assert _rows(run()) == [("A", 3, 2, 0.6667), ("B", 1, 1, 1.0), (None, 1, 1, 1.0)]
+    source.filter("unix_seconds(ingestion_timestamp) = 6").coalesce(1).write.mode("append").parquet(landing)
+    assert _rows(run()) == [("A", 3, 2, 0.6667), ("B", 1, 0, 0.0), ("C", 1, 0, 0.0), (None, 1, 0, 0.0)]
+    source.filter("unix_seconds(ingestion_timestamp) = 4").coalesce(1).write.mode("append").parquet(landing)
+    run()
+    assert changes() == {(0, "A"): (3, 2), (0, "B"): (1, 1), (0, None): (1, 1), (1, "B"): (0, -1), (1, "C"): (1, 0), (1, None): (0, -1)}
+    assert spark.read.parquet(f"{out}/deltas").count() == 6
+
+
 def test_stream_hourly_games_counts_each_game_once(spark, landed_bronze, scratch):
     source, landing = landed_bronze
     got = jobs.run_hourly_games(spark, landing, source.schema, f"{scratch}/hg-out", f"{scratch}/hg-ck", files_per_batch=1)
