@@ -96,12 +96,14 @@ def players_with_boards(bronze: DataFrame, fields: Sequence[str] = (*PARTICIPANT
     Boards are shuffled whole, by their player and game, and only then taken
     apart: the long ids and the lineage travel once for each board, and
     neither deduplication nor a join by player needs another shuffle. The
-    documents are counted first: where the session's number of partitions is
-    too small for them, there are more.
+    documents are counted first: as soon as there are more partitions of them
+    than cores, their number is fixed. Spark would merge others by their size
+    as shuffled, which says little of the boards taken apart.
     """
     players = explode_participants(bronze, ["puuid", *fields])
     needed = math.ceil(bronze.count() / DOCUMENTS_PER_PARTITION)
-    if needed <= int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    spark = bronze.sparkSession
+    if needed <= min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism):
         return players.repartition("gameId", "puuid")
     return players.repartition(needed, "gameId", "puuid")
 

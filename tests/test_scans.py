@@ -65,6 +65,24 @@ def test_partitions_of_boards_grow_with_documents(spark, sf001, job, monkeypatch
     assert dealt and set(dealt) == {str(documents)}
 
 
+@pytest.mark.parametrize("job", [
+    silver.silver_units, silver.silver_unit_items, gold.trait_popularity, gold.trait_size_placement, gold.trait_win_rate, gold.item_performance,
+    analytics.trait_pair_cooccurrence, analytics.trait_tier_performance, analytics.unit_star_performance, analytics.item_build_performance,
+    analytics.approx_unit_reach,
+])
+def test_spark_merges_no_partitions_of_many_boards(spark, sf001, monkeypatch, job):
+    documents = bronze_matches(spark, sf001).count()
+    monkeypatch.setattr(silver_operators, "DOCUMENTS_PER_PARTITION", 1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2 * documents)
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    # Only a number that a job names itself is safe from merging.
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_tables_are_built_without_keeping_all_boards(spark, sf001, monkeypatch, scratch):
     def refuse(self, *args):
         raise AssertionError("kept")
