@@ -31,6 +31,10 @@ PARTICIPANT_FIELDS = [
 #: so partitions follow the number of documents: a task sorts no more rows in a large lake than in a small one.
 DOCUMENTS_PER_PARTITION = 4000
 
+#: Up to this many partitions, Spark writes each shuffled row straight to its partition's file. With more, a task holds the boards
+#: of all documents that it reads in memory to sort them by partition, and that may be a whole file.
+PARTITIONS_WRITTEN_DIRECTLY = 200
+
 
 def explode_participants(bronze: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per participant element of every bronze row.
@@ -98,14 +102,15 @@ def players_with_boards(bronze: DataFrame, fields: Sequence[str] = (*PARTICIPANT
     neither deduplication nor a join by player needs another shuffle. The
     documents are counted first: as soon as there are more partitions of them
     than cores, their number is fixed. Spark would merge others by their size
-    as shuffled, which says little of the boards taken apart.
+    as shuffled, which says little of the boards taken apart. In very large
+    lakes partitions grow instead of becoming too many to be written directly.
     """
     players = explode_participants(bronze, ["puuid", *fields])
     needed = math.ceil(bronze.count() / DOCUMENTS_PER_PARTITION)
     spark = bronze.sparkSession
     if needed <= min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism):
         return players.repartition("gameId", "puuid")
-    return players.repartition(needed, "gameId", "puuid")
+    return players.repartition(min(needed, PARTITIONS_WRITTEN_DIRECTLY), "gameId", "puuid")
 
 
 def _board_elements(players: DataFrame, array_field: str, fields: Sequence[str]) -> DataFrame:

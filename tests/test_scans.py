@@ -83,6 +83,18 @@ def test_spark_merges_no_partitions_of_many_boards(spark, sf001, monkeypatch, jo
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
 
 
+@pytest.mark.parametrize("job", [
+    silver.silver_units, silver.silver_unit_items, gold.trait_popularity, gold.trait_size_placement, gold.trait_win_rate, gold.item_performance,
+    analytics.trait_tier_performance, analytics.unit_star_performance, analytics.item_build_performance, analytics.approx_unit_reach,
+])
+def test_boards_of_large_lakes_are_not_sorted_by_partition(spark, sf01, monkeypatch, job):
+    monkeypatch.setattr(silver_operators, "DOCUMENTS_PER_PARTITION", 1)
+    plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(gameId#\w+, puuid#\w+, (\d+)\)", plan)
+    # With more partitions than this, Spark keeps a task's boards in memory to sort them.
+    assert dealt and set(dealt) == {spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")}
+
+
 def test_tables_are_built_without_keeping_all_boards(spark, sf001, monkeypatch, scratch):
     def refuse(self, *args):
         raise AssertionError("kept")
